@@ -34,9 +34,16 @@ def _resolve(name: str, seen: list[str]) -> None:
 
 def reference_sql(name: str) -> str:
     """The DuckDB statement for query ``name``, shared blocks included."""
-    body = _text(name)
+    return compose(_text(name))
+
+
+def compose(body: str) -> str:
+    """A statement with the shared blocks its ``-- uses:`` line names put in front."""
     blocks: list[str] = []
-    _resolve(name, blocks)
+    for dep in _uses(body):
+        if dep not in blocks:
+            _resolve(dep, blocks)
+            blocks.append(dep)
     if not blocks:
         return body
     ctes = ",\n".join(f"{b} AS (\n{_text(b)}\n)" for b in blocks)
