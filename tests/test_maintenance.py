@@ -92,3 +92,34 @@ def test_analytics_new_column_reads_null_for_old_rows(spark, data_root):
     by_region = {r.region: (r.n, r.with_file) for r in out.groupBy("region").agg(F.count("*").alias("n"), F.count("source_file").alias("with_file")).collect()}
     assert by_region["ca"][1] == 0 and by_region["gb"][1] == 0
     assert by_region["us"][0] == by_region["us"][1] > 0
+
+
+def test_compaction_of_a_fragmented_table(spark, scratch):
+    from trendlake.plans.maintenance import compact_table
+    from trendlake.sinks.catalog import ensure_database
+
+    ensure_database(spark, "compact_test", f"{scratch}/db")
+    df = spark.range(0, 2000).select((F.col("id") % 4).cast("string").alias("region"), F.col("id").alias("v"))
+    write_parquet(df.repartition(16), f"{scratch}/v1", partition_by=["region"])
+    register_table(spark, "compact_test.t", f"{scratch}/v1", schema=df.schema, partition_by=["region"])
+    assert len(glob.glob(f"{scratch}/v1/region=0/*.parquet")) > 1
+    out = compact_table(spark, "compact_test.t", f"{scratch}/v2", ["region"], 5_000_000)
+    assert rows_of(out, ["v", "region"]) == rows_of(df, ["v", "region"])
+    for r in range(4):
+        assert len(glob.glob(f"{scratch}/v2/region={r}/*.parquet")) == 1
+
+
+def test_exact_median_matches_spark_median(spark):
+    import random
+
+    from trendlake.operators.order_stats import exact_median
+
+    random.seed(7)
+    rows = []
+    for g, n in enumerate([1, 2, 3, 10, 257, 1000]):
+        for _ in range(n):
+            rows.append((g, random.choice([random.randint(-(10**12), 10**12), random.randint(0, 9), None, 2**62, -(2**63) + 1])))
+    df = spark.createDataFrame(rows, "g int, v long")
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
+    want = {r.g: r.m for r in df.groupBy("g").agg(F.median("v").alias("m")).collect() if r.m is not None}
+    assert got == want

@@ -16,8 +16,10 @@ from trendlake.operators.statistics import (
     reduce_to_current,
     typed_observations,
 )
+from trendlake.operators.joins import join_equi
 from trendlake.plans.pipelines import (
     ANALYTICS_COLUMNS,
+    CATEGORY_BROADCAST_MAX_ROWS,
     ANALYTICS_PARTITIONS,
     Lake,
     analytics_rows,
@@ -118,14 +120,14 @@ def compact_table(spark: SparkSession, table: str, new_path: str, partition_by:
 
 
 def compact_cleansed_files(spark: SparkSession, folder: str, max_records_per_file: int = 5_000_000) -> DataFrame:
-    """Compact the stored cleansed statistics to one file per region folder."""
+    """Compact the stored cleansed statistics to as few files per region folder as the cap allows.
+
+    Appends by the incremental job leave many small files per folder; the
+    compacted copy replaces them through a switch of the catalog entry.
+    """
     lake = Lake.fresh(spark, "compact").create(spark)
-    # The stored table as an unbalanced writer leaves it: many files per folder.
-    fragmented = lake.path("cleansed", "statistics_v1")
-    typed = cleanse(tables.trending_rows(spark, folder))
-    write_parquet(typed.repartition(8), fragmented, partition_by=["region"])
-    register_table(spark, lake.statistics_table, fragmented, schema=typed.schema, partition_by=["region"])
-    out = compact_table(spark, lake.statistics_table, lake.path("cleansed", "statistics_v2"), ["region"], max_records_per_file)
+    run_cleansing(spark, tables.trending_rows(spark, folder), lake, max_records_per_file=max_records_per_file)
+    out = compact_table(spark, lake.statistics_table, lake.path("cleansed", "statistics_compacted"), ["region"], max_records_per_file)
     return out.select(*CLEANSED_COLUMNS)
 
 
@@ -143,7 +145,9 @@ def analytics_add_columns(spark: SparkSession, folder: str) -> DataFrame:
     publish_table(spark, first, lake.analytics_table, path, ANALYTICS_PARTITIONS, mode="overwrite")
     us = cleanse(raw, ("us",), extra=["source_file"])
     cats_one = unique_categories(spark.table(lake.categories_table))
-    us_rows = us.join(cats_one, us["category_id"] == cats_one["id"]).select(*ANALYTICS_COLUMNS, "source_file")
+    us_rows = join_equi(us, cats_one, ["category_id"], ["id"], broadcast_max_rows=CATEGORY_BROADCAST_MAX_ROWS).select(
+        *ANALYTICS_COLUMNS, "source_file"
+    )
     out = publish_table(spark, us_rows, lake.analytics_table, path, ANALYTICS_PARTITIONS, mode="append")
     return out.select(*ANALYTICS_COLUMNS, "source_file")
 

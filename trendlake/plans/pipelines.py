@@ -85,7 +85,7 @@ def run_categories(spark: SparkSession, docs: DataFrame, lake: Lake) -> DataFram
     ``cleansed/unreadable_documents``. The table is replaced on every run.
     """
     write_parquet(unreadable_documents(docs), lake.path("cleansed", "unreadable_documents"))
-    write_parquet(categories(docs).coalesce(1), lake.path("cleansed", "categories"))
+    write_compacted_parquet(categories(docs), lake.path("cleansed", "categories"))
     return register_table(spark, lake.categories_table, lake.path("cleansed", "categories"))
 
 
@@ -161,7 +161,7 @@ def run_report(spark: SparkSession, lake: Lake) -> DataFrame:
     """Write the dashboard table of metrics by region and category title."""
     report = trend_metrics(spark.table(lake.analytics_table))
     path = lake.path("analytics", "trend_report")
-    write_parquet(report.coalesce(1), path)
+    write_compacted_parquet(report, path)
     return register_table(spark, lake.report_table, path)
 
 

@@ -15,6 +15,7 @@ from trendlake.functions.rules import iso_weekday, utc_date, utc_hour
 from trendlake.functions.tags import tag_list
 from trendlake.operators.categories import categories
 from trendlake.operators.joins import join_equi
+from trendlake.operators.order_stats import exact_median
 from trendlake.operators.statistics import CURRENT_COLUMNS, current_rows
 from trendlake.operators.topk import top_k_per_group
 from trendlake.sources import tables
@@ -406,7 +407,9 @@ def campaign_category_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
     cur = _current(spark, folder)
     snap = latest_snapshot(cur).where(F.col("category_id").isNotNull())
-    base = snap.groupBy("region", "category_id").agg(F.count(F.lit(1)).alias("videos"), F.median("views").alias("median_views"))
+    videos = snap.groupBy("region", "category_id").agg(F.count(F.lit(1)).alias("videos"))
+    medians = exact_median(snap, ["region", "category_id"], "views", out="median_views")
+    base = videos.join(medians, ["region", "category_id"], "left")
     eng = engagement(cur).select("region", "category_id", "like_ratio", "comment_rate")
     share = category_share(cur).select("region", "category_id", F.col("share").alias("row_share"))
     titles = titles_by_region(tables.category_docs(spark, folder)).select(

@@ -63,29 +63,34 @@ def compacted_for_write(df: DataFrame, partition_by: list[str], max_records_per_
     folder is written by several tasks in parallel. The hash is
     deterministic, so a retried task rebuilds the same file.
     """
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    if not partition_by:
+        # One folder: the file count is a scalar subquery over the row count.
+        files = df.select(F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(max_records_per_file)))).scalar()
+        return df.repartition(F.pmod(row_hash, files))
     keys = [f"_key{i}" for i in range(len(partition_by))]
     counts = df.groupBy(*[F.col(c).alias(k) for c, k in zip(partition_by, keys)]).agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(max_records_per_file))).alias("_files")
     )
     cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(partition_by, keys)]
     keyed = df.join(counts, cond, "inner").drop(*keys)
-    grouped = keyed.withColumn("_file", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_files")))
+    grouped = keyed.withColumn("_file", F.pmod(row_hash, F.col("_files")))
     return grouped.repartition(*[F.col(c) for c in partition_by], F.col("_file")).drop("_files", "_file")
 
 
 def write_compacted_parquet(
     df: DataFrame,
     path: str,
-    partition_by: list[str],
+    partition_by: list[str] | None = None,
     mode: str = "overwrite",
     max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
 ) -> None:
     """Snappy Parquet with one file per folder unless the row cap forces more."""
     write_parquet(
-        compacted_for_write(df, partition_by, max_records_per_file),
+        compacted_for_write(df, partition_by or [], max_records_per_file),
         path,
         mode=mode,
-        partition_by=partition_by,
+        partition_by=partition_by or None,
         max_records_per_file=max_records_per_file,
     )
 
