@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendlake.operators.statistics import CURRENT_COLUMNS, current_rows, typed_observations
 from trendlake.plans.categories import merge_categories, retype_category_table
 from trendlake.plans.maintenance import create_current_table, merge_increment
-from trendlake.plans.pipelines import Lake, refresh_lake, run_categories, run_cleansing
+from trendlake.plans.pipelines import Lake, refresh_lake, run_cleansing
 from trendlake.sinks.catalog import register_table
 from trendlake.sinks.files import write_parquet
 from trendlake.sources import tables

@@ -8,30 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.operators.categories import unique_categories
+from trendlake.operators.joins import join_equi
 from trendlake.operators.statistics import (
     CLEANSED_COLUMNS,
     CURRENT_COLUMNS,
-    OBSERVATION_KEY,
     cleanse,
     reduce_to_current,
     typed_observations,
 )
-from trendlake.operators.joins import join_equi
 from trendlake.plans.pipelines import (
     ANALYTICS_COLUMNS,
-    CATEGORY_BROADCAST_MAX_ROWS,
     ANALYTICS_PARTITIONS,
+    CATEGORY_BROADCAST_MAX_ROWS,
     Lake,
     analytics_rows,
     run_categories,
     run_cleansing,
 )
 from trendlake.sinks.catalog import discover_partitions as recover_partitions
-from trendlake.sinks.catalog import publish_table, quote, register_table
+from trendlake.sinks.catalog import publish_table, register_table
 from trendlake.sinks.files import write_compacted_parquet, write_parquet
 from trendlake.sources import tables
-from trendlake.sources.landing import CSV_READ_OPTIONS, RAW_CSV_SCHEMA, land_by_region as land_rows
-from trendlake.sources.landing import read_statistics_tree
+from trendlake.sources.landing import CSV_READ_OPTIONS, RAW_TREE_SCHEMA, read_statistics_tree
+from trendlake.sources.landing import land_by_region as land_rows
 from trendlake.sources.tables import CSV_COLUMNS
 
 
@@ -55,15 +54,7 @@ def register_csv_tree(spark: SparkSession, table: str, root: str) -> DataFrame:
     Columns are declared as text in file order; the partitions present
     are registered right away.
     """
-    cols = ", ".join(f"{quote(f.name)} STRING" for f in RAW_CSV_SCHEMA.fields)
-    opts = ", ".join(f"'{k}' '{v}'" for k, v in CSV_READ_OPTIONS.items() if k != "escape")
-    spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
-    spark.sql(
-        f"CREATE TABLE {quote(table)} ({cols}, `region` STRING) USING csv "
-        f"OPTIONS ({opts}, 'escape' '\"') PARTITIONED BY (`region`) LOCATION '{root}'"
-    )
-    recover_partitions(spark, table)
-    return spark.table(table)
+    return register_table(spark, table, root, source="csv", schema=RAW_TREE_SCHEMA, partition_by=["region"], **CSV_READ_OPTIONS)
 
 
 def table_columns(spark: SparkSession, table: str) -> DataFrame:
@@ -204,15 +195,3 @@ def merge_statistics_increment(spark: SparkSession, folder: str) -> DataFrame:
     out = merge_increment(spark, table, path, increment, lake.path("cleansed", "_staging_1"))
     return out.select(*CURRENT_COLUMNS)
 
-
-__all__ = [
-    "OBSERVATION_KEY",
-    "analytics_add_columns",
-    "compact_cleansed_files",
-    "discover_partitions",
-    "land_by_region",
-    "merge_statistics_increment",
-    "overwrite_region_partitions",
-    "read_raw_statistics",
-    "register_raw_tables",
-]
