@@ -150,3 +150,24 @@ def retype_category_id(spark: SparkSession, folder: str) -> DataFrame:
     register_table(spark, table, text_path)
     return retype_category_table(spark, table, lake.path("cleansed", "categories")).select(*CATEGORY_COLUMNS)
 
+
+
+def title_history(docs: DataFrame) -> DataFrame:
+    """Every title a region's documents gave each id, with when it was uploaded.
+
+    One row per (region, id, snippet_title) over readable versions:
+    first_uploaded_at and last_uploaded_at of the versions carrying it, and
+    versions, how many distinct versions did.
+    """
+    rows = category_elements(docs.where(F.col("region").isNotNull()), keep=["region", "object_key", "uploaded_at"])
+    rows = rows.where(F.col("id").isNotNull() & F.col("snippet_title").isNotNull())
+    return rows.groupBy("region", "id", "snippet_title").agg(
+        F.min("uploaded_at").alias("first_uploaded_at"),
+        F.max("uploaded_at").alias("last_uploaded_at"),
+        F.count_distinct("object_key", "uploaded_at").alias("versions"),
+    )
+
+
+def category_title_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles per region and category id over time, to audit title changes."""
+    return title_history(tables.category_docs(spark, folder))

@@ -426,3 +426,17 @@ def campaign_category_scorecard(spark: SparkSession, folder: str) -> DataFrame:
         broadcast_max_rows=1_000_000,
     )
     return out.select("region", "category_id", "snippet_title", "videos", F.col("median_views").cast("double"), "like_ratio", "comment_rate", "row_share")
+
+
+def channel_region_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each channel's current rows in each region.
+
+    One row per (channel_title, region) with rows, and share = rows / all
+    current rows of the channel; null channel titles are left out. A
+    channel with a share near 1 trends in one market only.
+    """
+    cur = _current(spark, folder).where(F.col("channel_title").isNotNull())
+    per = cur.groupBy("channel_title", "region").agg(F.count(F.lit(1)).alias("rows"))
+    # The window sees at most one row per region of a channel.
+    total = F.sum("rows").over(Window.partitionBy("channel_title"))
+    return per.select("channel_title", "region", "rows", (F.col("rows") / total).alias("share"))
