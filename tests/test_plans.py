@@ -38,10 +38,8 @@ def test_batch_plans_stay_in_the_jvm(spark, data_root, query):
 
 
 def test_scan_reads_only_needed_columns(spark, data_root):
-    plan = plan_of(quality.encoding_damage_report(spark, f"{data_root}/sf0.001"))
-    read_schema = plan.split("ReadSchema: ", 1)[1].split("\n", 1)[0]
-    assert "thumbnail_link" not in read_schema and "views" not in read_schema
-    assert "description" in read_schema
+    cols = scanned_columns(plan_of(quality.encoding_damage_report(spark, f"{data_root}/sf0.001")))
+    assert cols == {"title", "channel_title", "tags", "description", "region"}
 
 
 def test_region_filter_is_pushed_to_the_scan(spark, data_root):
@@ -66,3 +64,14 @@ def test_current_rows_combine_map_side(spark, data_root):
     plan = plan_of(reports.dedupe_statistics(spark, f"{data_root}/sf0.001"))
     # A partial aggregate runs before the exchange on the observation key.
     assert plan.count("Aggregate") >= 2 and "Exchange hashpartitioning(video_id" in plan
+
+
+def scanned_columns(plan):
+    scan = [line for line in plan.split("\n") if "FileScan" in line][0]
+    return {c.split("#")[0] for c in scan.split("[", 1)[1].split("]", 1)[0].split(",")}
+
+
+def test_reports_do_not_read_or_shuffle_long_text(spark, data_root):
+    cols = scanned_columns(plan_of(reports.trend_report_by_channel(spark, f"{data_root}/sf0.001")))
+    assert "description" not in cols and "tags" not in cols
+    assert {"description", "tags"} <= scanned_columns(plan_of(reports.dedupe_statistics(spark, f"{data_root}/sf0.001")))

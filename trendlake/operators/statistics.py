@@ -112,44 +112,72 @@ def typed_observations(raw: DataFrame) -> DataFrame:
     return typed
 
 
-def _winner_struct() -> F.Column:
+# Long free-text columns. They are carried through the current-row
+# aggregation only when a job asks for them, since they dominate the bytes
+# that the aggregation shuffles.
+TEXT_COLUMNS = ("tags", "description")
+
+# Short columns that break ties after landed_at, views and raw title.
+TIE_BREAK_COLUMNS = [
+    "channel_title",
+    "category_id",
+    "publish_time",
+    "likes",
+    "dislikes",
+    "comment_count",
+    "comments_disabled",
+    "ratings_disabled",
+    "video_error_or_removed",
+    "source_file",
+    "_raw_thumbnail",
+    "title",
+]
+
+
+def _winner_struct(text_columns: tuple[str, ...]) -> F.Column:
     # Ordering of rows within one observation: landed_at, typed views
-    # (nulls lowest), raw title, then every other value as a final tie-break.
-    rest = [c for c in CURRENT_COLUMNS if c not in OBSERVATION_KEY and c not in ("landed_at", "views")]
+    # (nulls lowest), raw title, then the short columns, then any text
+    # columns carried. The same short tie-break applies whichever text
+    # columns ride along, so every job picks the same winner.
     return F.struct(
         F.col("landed_at").alias("_k1"),
         F.col("views").alias("_k2"),
         F.col("_raw_title").alias("_k3"),
-        *[F.col(c) for c in rest if c != "title"],
-        F.col("_raw_thumbnail"),
-        F.col("title"),
+        *[F.col(c) for c in TIE_BREAK_COLUMNS],
+        *[F.col(c) for c in text_columns],
         F.col("views"),
         F.col("landed_at"),
     )
 
 
-def current_rows(raw: DataFrame) -> DataFrame:
+def current_rows(raw: DataFrame, text_columns: tuple[str, ...] = TEXT_COLUMNS) -> DataFrame:
     """One current, typed row per (video_id, trending_date, region).
 
     A single aggregation keeps the winning row of each observation. The
     aggregate is combined map-side, so an observation landed many times
-    is reduced before the shuffle and no group is gathered whole.
+    is reduced before the shuffle and no group is gathered whole. Only the
+    ``text_columns`` asked for are carried (and read from storage); the
+    others are absent from the result.
     """
-    return reduce_to_current(typed_observations(raw))
+    return reduce_to_current(typed_observations(raw), text_columns=text_columns)
 
 
-def reduce_to_current(typed: DataFrame, keep_ordering: bool = False) -> DataFrame:
+def reduce_to_current(typed: DataFrame, keep_ordering: bool = False, text_columns: tuple[str, ...] = TEXT_COLUMNS) -> DataFrame:
     """Keep the winning row of each observation in already typed rows.
 
     With ``keep_ordering`` the raw title and thumbnail used to order tied
     rows are kept as ``_raw_title`` and ``_raw_thumbnail``, so a stored
     current-row table can later be merged with new rows exactly.
     """
-    best = typed.groupBy(*OBSERVATION_KEY).agg(F.max(_winner_struct()).alias("_w"))
+    unknown = set(text_columns) - set(TEXT_COLUMNS)
+    if unknown:
+        raise ValueError(f"not text columns: {sorted(unknown)}")
+    best = typed.groupBy(*OBSERVATION_KEY).agg(F.max(_winner_struct(tuple(text_columns))).alias("_w"))
     hidden = [F.col("_w._k3").alias("_raw_title"), F.col("_w._raw_thumbnail").alias("_raw_thumbnail")]
+    carried = [c for c in CURRENT_COLUMNS if c not in OBSERVATION_KEY and (c not in TEXT_COLUMNS or c in text_columns)]
     return best.select(
         *[F.col(c) for c in OBSERVATION_KEY],
-        *[F.col(f"_w.{c}").alias(c) for c in CURRENT_COLUMNS if c not in OBSERVATION_KEY],
+        *[F.col(f"_w.{c}").alias(c) for c in carried],
         *(hidden if keep_ordering else []),
     )
 

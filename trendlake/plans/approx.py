@@ -30,7 +30,7 @@ def approx_distinct_videos(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_view_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of views per category."""
-    cur = current_rows(tables.trending_rows(spark, folder)).where(F.col("views").isNotNull())
+    cur = current_rows(tables.trending_rows(spark, folder), text_columns=()).where(F.col("views").isNotNull())
     agg = cur.groupBy("category_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.percentile_approx("views", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("q"),
@@ -53,5 +53,5 @@ def frequent_tags(tagged: DataFrame, support: float = 0.01) -> DataFrame:
 
 def approx_top_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Frequent tags per region among the current rows."""
-    cur = current_rows(tables.trending_rows(spark, folder))
+    cur = current_rows(tables.trending_rows(spark, folder), text_columns=("tags",))
     return frequent_tags(cur.select("region", F.explode(tag_list("tags")).alias("tag")))

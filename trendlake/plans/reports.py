@@ -16,13 +16,14 @@ from trendlake.functions.tags import tag_list
 from trendlake.operators.categories import categories
 from trendlake.operators.joins import join_equi
 from trendlake.operators.order_stats import exact_median
-from trendlake.operators.statistics import CURRENT_COLUMNS, current_rows
+from trendlake.operators.statistics import CURRENT_COLUMNS, TEXT_COLUMNS, current_rows
 from trendlake.operators.topk import top_k_per_group
 from trendlake.sources import tables
 
 
-def _current(spark: SparkSession, folder: str) -> DataFrame:
-    return current_rows(tables.trending_rows(spark, folder))
+def _current(spark: SparkSession, folder: str, text_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Current rows without the long text columns unless asked for."""
+    return current_rows(tables.trending_rows(spark, folder), text_columns=text_columns)
 
 
 def _sums(*cols: str) -> list:
@@ -31,7 +32,7 @@ def _sums(*cols: str) -> list:
 
 def dedupe_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """One current, typed row per video, trending date and region."""
-    return _current(spark, folder).select(*CURRENT_COLUMNS)
+    return _current(spark, folder, TEXT_COLUMNS).select(*CURRENT_COLUMNS)
 
 
 def latest_snapshot(current: DataFrame) -> DataFrame:
@@ -264,7 +265,7 @@ def daily_view_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 def tag_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct videos carrying each normalised tag, per region."""
-    tagged = _current(spark, folder).select("region", "video_id", F.explode(tag_list("tags")).alias("tag"))
+    tagged = _current(spark, folder, ("tags",)).select("region", "video_id", F.explode(tag_list("tags")).alias("tag"))
     return tagged.groupBy("region", "tag").agg(F.count_distinct("video_id").alias("videos"))
 
 

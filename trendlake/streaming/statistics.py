@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.operators.statistics import CLEANSE_REGIONS, OBSERVATION_KEY, cleanse, typed_observations
+from trendlake.operators.statistics import CLEANSE_REGIONS, OBSERVATION_KEY, TIE_BREAK_COLUMNS, cleanse, typed_observations
 from trendlake.sources.landing import CSV_READ_OPTIONS, RAW_TREE_SCHEMA
 from trendlake.streaming.runs import run_available
 from trendlake.streaming.state import current_row_changes
@@ -51,11 +51,17 @@ def start_incremental_cleanse(
     run_available(cleanse(raw, regions), output, checkpoint, partition_by=["region"])
 
 
-# Ordering of rows within one observation, as in the batch current-row rule.
-_ORDER = ["_landed_us", "views", "_raw_title", "category_id", "source_file"]
+# Ordering of rows within one observation, as in the batch current-row
+# rule: landed_at, views, raw title, then the same short tie-break columns.
+_ORDER = ["_landed_us", "views", "_raw_title", *[c if c != "publish_time" else "_publish_us" for c in TIE_BREAK_COLUMNS]]
 _CARRIED = ["category_id", "views"]
 _DELTA_SCHEMA = "video_id string, trending_date date, region string, sign int, category_id bigint, views bigint"
-_STATE_SCHEMA = "landed_us bigint, views bigint, raw_title string, category_id bigint, source_file string, c_category_id bigint, c_views bigint"
+_STATE_SCHEMA = (
+    "landed_us bigint, views bigint, raw_title string, channel_title string, category_id bigint, publish_us bigint, "
+    "likes bigint, dislikes bigint, comment_count bigint, comments_disabled boolean, ratings_disabled boolean, "
+    "video_error_or_removed boolean, source_file string, raw_thumbnail string, title string, "
+    "c_category_id bigint, c_views bigint"
+)
 
 
 def start_trend_count_stream(spark: SparkSession, landing_root: str, deltas: str, checkpoint: str) -> None:
@@ -66,7 +72,8 @@ def start_trend_count_stream(spark: SparkSession, landing_root: str, deltas: str
     the counts of the current rows at every point.
     """
     typed = typed_observations(raw_rows_stream(spark, landing_root))
-    keyed = typed.select(*OBSERVATION_KEY, F.unix_micros("landed_at").alias("_landed_us"), "views", "_raw_title", "category_id", "source_file")
+    keyed = typed.withColumn("_landed_us", F.unix_micros("landed_at")).withColumn("_publish_us", F.unix_micros("publish_time"))
+    keyed = keyed.select(*OBSERVATION_KEY, *dict.fromkeys(_ORDER + _CARRIED))
     changes = current_row_changes(keyed, OBSERVATION_KEY, _ORDER, _CARRIED, _DELTA_SCHEMA, _STATE_SCHEMA)
     run_available(changes, deltas, checkpoint)
 
