@@ -79,10 +79,24 @@ def quarantine_bad_statistics(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine.select(*RAW_STATISTICS_COLUMNS, "reasons")
 
 
-def duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Groups of rows identical in every column (nulls equal), with their size."""
+def duplicate_rows(raw: DataFrame, long_columns: tuple[str, ...] = ("title", "tags", "description")) -> DataFrame:
+    """Groups of rows identical in every column (nulls equal), with their size.
+
+    Long text is not shuffled for every row. A first pass groups rows by
+    the short columns plus a 64-bit hash and the length of each long
+    column, which finds every group of identical rows and perhaps a few
+    look-alikes. Only the rows of those candidate groups are then grouped
+    by their full values, which is exact.
+    """
     cols = raw.columns
-    agg = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    short = [c for c in cols if c not in long_columns]
+    digest = [x for c in long_columns for x in (F.xxhash64(F.col(c)).alias(f"_h_{c}"), F.length(c).alias(f"_l_{c}"))]
+    keyed = raw.select(*cols, *digest)
+    sig = short + [f"_{p}_{c}" for c in long_columns for p in ("h", "l")]
+    candidates = keyed.groupBy(*sig).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+    cond = [keyed[c].eqNullSafe(candidates[c]) for c in sig]
+    suspects = keyed.join(candidates, cond, "left_semi").select(*cols)
+    agg = suspects.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     return agg.where(F.col("copies") > 1).select("video_id", "trending_date", "region", "source_file", "copies")
 
 

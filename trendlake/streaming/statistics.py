@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.operators.statistics import CLEANSE_REGIONS, OBSERVATION_KEY, TIE_BREAK_COLUMNS, cleanse, typed_observations
+from trendlake.sinks.files import write_parquet
 from trendlake.sources.landing import CSV_READ_OPTIONS, RAW_TREE_SCHEMA
 from trendlake.streaming.runs import run_available
 from trendlake.streaming.state import current_row_changes
@@ -64,30 +66,67 @@ _STATE_SCHEMA = (
 )
 
 
-def start_trend_count_stream(spark: SparkSession, landing_root: str, deltas: str, checkpoint: str) -> None:
-    """Keep each observation's current row in state and append count changes.
+def start_trend_count_stream(spark: SparkSession, landing_root: str, results: str, checkpoint: str) -> None:
+    """Keep each observation's current row in state and update the counts table.
 
     A re-landed or late row that wins its observation retracts the old
-    row's contribution and adds its own, so sums over the change rows give
-    the counts of the current rows at every point.
+    row's contribution and adds its own. Each micro-batch folds its change
+    rows into the previous version of the results table and writes the
+    next version, ``v=<batch id>``; a replayed batch rewrites the same
+    version from the same inputs, so counts are never lost or doubled.
     """
     typed = typed_observations(raw_rows_stream(spark, landing_root))
     keyed = typed.withColumn("_landed_us", F.unix_micros("landed_at")).withColumn("_publish_us", F.unix_micros("publish_time"))
     keyed = keyed.select(*OBSERVATION_KEY, *dict.fromkeys(_ORDER + _CARRIED))
     changes = current_row_changes(keyed, OBSERVATION_KEY, _ORDER, _CARRIED, _DELTA_SCHEMA, _STATE_SCHEMA)
-    run_available(changes, deltas, checkpoint)
 
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        delta = change_totals(batch)
+        try:
+            stored = session.read.parquet(results)
+        except AnalysisException as err:
+            # Nothing stored yet: this is the first batch.
+            if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+        else:
+            previous = stored.where(F.col("v") == stored.where(F.col("v") < batch_id).select(F.max("v")).scalar()).drop("v")
+            delta = delta.unionByName(previous)
+        folded = delta.groupBy("region", "category_id").agg(*[F.sum(c).alias(c) for c in _TOTALS])
+        write_parquet(folded.withColumn("v", F.lit(batch_id)), results, mode="overwrite_partitions", partition_by=["v"])
+
+    query = (
+        changes.writeStream.foreachBatch(fold)
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+_TOTALS = ["observations", "views", "with_views"]
 
-def trend_counts(deltas: DataFrame) -> DataFrame:
-    """Observations and summed views per (region, category_id) from change rows."""
-    agg = deltas.groupBy("region", "category_id").agg(
-        F.sum("sign").alias("observations"),
-        F.sum(F.col("sign") * F.col("views")).alias("_views"),
-        F.sum(F.when(F.col("views").isNotNull(), F.col("sign"))).alias("_with_views"),
+
+def change_totals(changes: DataFrame) -> DataFrame:
+    """Signed change rows summed per (region, category_id)."""
+    return changes.groupBy("region", "category_id").agg(
+        F.sum("sign").cast("bigint").alias("observations"),
+        F.sum(F.col("sign") * F.col("views")).cast("bigint").alias("views"),
+        F.sum(F.when(F.col("views").isNotNull(), F.col("sign")).otherwise(0)).cast("bigint").alias("with_views"),
     )
-    return agg.where(F.col("observations") > 0).select(
+
+
+def read_trend_counts(spark: SparkSession, results: str) -> DataFrame:
+    """The latest version of the counts table: observations and summed views
+    of the current rows per (region, category_id)."""
+    stored = spark.read.parquet(results)
+    latest = stored.where(F.col("v") == stored.select(F.max("v")).scalar())
+    return latest.where(F.col("observations") > 0).select(
         "region",
         "category_id",
-        F.col("observations").cast("bigint").alias("observations"),
-        F.when(F.col("_with_views") > 0, F.col("_views")).cast("bigint").alias("views"),
+        "observations",
+        F.when(F.col("with_views") > 0, F.col("views")).alias("views"),
     )
