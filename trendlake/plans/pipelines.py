@@ -85,8 +85,9 @@ def run_categories(spark: SparkSession, docs: DataFrame, lake: Lake) -> DataFram
     ``cleansed/unreadable_documents``. The table is replaced on every run.
     """
     write_parquet(unreadable_documents(docs), lake.path("cleansed", "unreadable_documents"))
-    write_compacted_parquet(categories(docs), lake.path("cleansed", "categories"))
-    return register_table(spark, lake.categories_table, lake.path("cleansed", "categories"))
+    cats = categories(docs)
+    write_compacted_parquet(cats, lake.path("cleansed", "categories"))
+    return register_table(spark, lake.categories_table, lake.path("cleansed", "categories"), schema=cats.schema)
 
 
 def run_cleansing(
@@ -162,7 +163,7 @@ def run_report(spark: SparkSession, lake: Lake) -> DataFrame:
     report = trend_metrics(spark.table(lake.analytics_table))
     path = lake.path("analytics", "trend_report")
     write_compacted_parquet(report, path)
-    return register_table(spark, lake.report_table, path)
+    return register_table(spark, lake.report_table, path, schema=report.schema)
 
 
 def _ordered(df: DataFrame, columns: list[str]) -> DataFrame:
