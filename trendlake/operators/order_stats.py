@@ -3,7 +3,7 @@
 The median of a group is found digit by digit, like a radix select. The
 64-bit values are mapped to an unsigned order and split into four 16-bit
 digits. At each level the rows still in play are counted per (group,
-target, digit): at most 65,536 rows per group and target, whatever the
+prefix, digit): at most 65,536 rows per group and target, whatever the
 group's size. A running sum over those counts tells which digit holds the
 target rank, and only rows with that prefix stay for the next level. Four
 levels fix every bit, so the answer is exact; each level is one scan with
@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlake.operators.joins import has_at_most
+
 _DIGIT_BITS = 16
 _LEVELS = 64 // _DIGIT_BITS
 _DIGIT_MASK = (1 << _DIGIT_BITS) - 1
@@ -25,13 +27,42 @@ def _digit(u: F.Column, level: int) -> F.Column:
     return F.shiftrightunsigned(u, shift).bitwiseAND(F.lit(_DIGIT_MASK))
 
 
-def exact_median(df: DataFrame, group_cols: list[str], value: str, out: str = "median") -> DataFrame:
+# Largest group whose values one task may hold for Spark's own median.
+IN_MEMORY_MAX_ROWS = 1_000_000
+
+
+def exact_median(
+    df: DataFrame,
+    group_cols: list[str],
+    value: str,
+    out: str = "median",
+    in_memory_max_rows: int = IN_MEMORY_MAX_ROWS,
+    broadcast_max_rows: int = 1_000_000,
+) -> DataFrame:
     """Exact median of integer ``value`` per group, ignoring nulls.
 
     The mean of the two middle values when a group's count is even; groups
-    with no values are absent. The values are checkpointed once, to the
+    with no values are absent. The largest group is measured first: when
+    it holds at most ``in_memory_max_rows`` values, Spark's ``median``
+    (which keeps a group's values in one task) is used; otherwise the
+    radix select below.
+    """
+    g = list(group_cols)
+    present = df.where(F.col(value).isNotNull())
+    largest = present.groupBy(*g).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if largest <= in_memory_max_rows:
+        return present.groupBy(*g).agg(F.median(F.col(value)).alias(out))
+    return radix_median(present, g, value, out, broadcast_max_rows)
+
+
+def radix_median(df: DataFrame, group_cols: list[str], value: str, out: str = "median", broadcast_max_rows: int = 1_000_000) -> DataFrame:
+    """Exact median per group by radix select, in bounded memory per task.
+
+    The values are checkpointed once, to the
     folder set by ``spark.checkpoint.dir``, so the four levels read them
-    from storage instead of recomputing the input plan.
+    from storage instead of recomputing the input plan. Rows are only ever
+    counted, combined map-side, before anything meets the target table,
+    so a hot group never lands whole in one task.
     """
     g = list(group_cols)
     # Flipping the sign bit makes signed order equal unsigned order.
@@ -46,14 +77,18 @@ def exact_median(df: DataFrame, group_cols: list[str], value: str, out: str = "m
         F.explode(F.array(F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2))).alias("_rank"),
     ).withColumn("_t", F.row_number().over(Window.partitionBy(*g).orderBy("_rank")) - 1)
     targets = targets.withColumn("_prefix", F.lit(0).cast("long"))
+    small = has_at_most(counts, broadcast_max_rows // 2)
     for level in range(_LEVELS):
-        shift = 64 - _DIGIT_BITS * level
-        prefix = F.shiftrightunsigned(F.col("_u"), shift) if level else F.lit(0).cast("long")
-        live = vals.withColumn("_p", prefix).join(
-            targets.select(*g, "_t", "_rank", F.col("_prefix").alias("_p")), [*g, "_p"]
-        )
-        hist = live.groupBy(*g, "_t", "_rank", "_p", _digit(F.col("_u"), level).alias("_d")).agg(F.count(F.lit(1)).alias("_c"))
-        # At most 2^16 digits per group and target reach this window.
+        if level == 0:
+            live = vals.withColumn("_p", F.lit(0).cast("long"))
+        else:
+            wanted = targets.select(*g, F.col("_prefix").alias("_p")).distinct()
+            live = vals.withColumn("_p", F.shiftrightunsigned(F.col("_u"), 64 - _DIGIT_BITS * level)).join(
+                F.broadcast(wanted) if small else wanted, [*g, "_p"], "left_semi"
+            )
+        # At most 2 prefixes x 2^16 digits per group leave this aggregation.
+        hist = live.groupBy(*g, "_p", _digit(F.col("_u"), level).alias("_d")).agg(F.count(F.lit(1)).alias("_c"))
+        hist = hist.join(targets.select(*g, "_t", "_rank", F.col("_prefix").alias("_p")), [*g, "_p"])
         w = Window.partitionBy(*g, "_t").orderBy("_d")
         hist = hist.withColumn("_upto", F.sum("_c").over(w))
         chosen = hist.where((F.col("_upto") - F.col("_c") <= F.col("_rank")) & (F.col("_rank") < F.col("_upto")))
