@@ -95,3 +95,23 @@ def test_notice_stream_drops_redeliveries(spark, scratch):
     got = sorted((r.notice_id, r.record_index, r.object_key, r.uri) for r in spark.read.parquet(out).collect())
     assert got == [(1, 0, "trending/a b=1.csv", "s3://b/trending/a b=1.csv"), (1, 1, "trending/100%.json", "s3://b/trending/100%.json")]
     assert spark.read.parquet(out).where(F.col("event_time").isNull()).count() == 0
+
+
+def test_incremental_cleanse_from_landed_csv_folders(spark, scratch):
+    from trendlake.sources.landing import land_by_region
+    from trendlake.sources.tables import CSV_COLUMNS
+    from trendlake.streaming.statistics import csv_tree_stream
+
+    root, out, ck = f"{scratch}/raw", f"{scratch}/out", f"{scratch}/ck"
+    schema = ", ".join(f"{c} string" for c in CSV_COLUMNS) + ", source_file string"
+
+    def rows(vid, views, file):
+        return tuple({"video_id": vid, "views": views, "title": 'a "quoted"\ntitle'}.get(c) for c in CSV_COLUMNS) + (file,)
+
+    land_by_region(spark.createDataFrame([rows("v1", "10", "CAvideos_1.csv"), rows("v2", "20", "DEvideos_1.csv")], schema), root, mode="append")
+    start_incremental_cleanse(spark, csv_tree_stream(spark, root, ("ca", "gb", "us")), out, ck)
+    land_by_region(spark.createDataFrame([rows("v3", "1,234", "USvideos_2.csv")], schema), root, mode="append")
+    start_incremental_cleanse(spark, csv_tree_stream(spark, root, ("ca", "gb", "us")), out, ck)
+    start_incremental_cleanse(spark, csv_tree_stream(spark, root, ("ca", "gb", "us")), out, ck)
+    got = sorted((r.video_id, r.views, r.region, r.title) for r in spark.read.parquet(out).collect())
+    assert got == [("v1", 10, "ca", 'a "quoted"\ntitle'), ("v3", None, "us", 'a "quoted"\ntitle')]
