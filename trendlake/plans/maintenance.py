@@ -27,7 +27,7 @@ from trendlake.plans.pipelines import (
 )
 from trendlake.sinks.catalog import discover_partitions as recover_partitions
 from trendlake.sinks.catalog import publish_table, register_table
-from trendlake.sinks.files import write_compacted_parquet, write_parquet
+from trendlake.sinks.files import DEFAULT_MAX_RECORDS_PER_FILE, write_compacted_parquet, write_parquet
 from trendlake.sources import tables
 from trendlake.sources.landing import CSV_READ_OPTIONS, RAW_TREE_SCHEMA, read_statistics_tree
 from trendlake.sources.landing import land_by_region as land_rows
@@ -110,7 +110,7 @@ def compact_table(spark: SparkSession, table: str, new_path: str, partition_by:
     return register_table(spark, table, new_path, schema=df.schema, partition_by=partition_by)
 
 
-def compact_cleansed_files(spark: SparkSession, folder: str, max_records_per_file: int = 5_000_000) -> DataFrame:
+def compact_cleansed_files(spark: SparkSession, folder: str, max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE) -> DataFrame:
     """Compact the stored cleansed statistics to as few files per region folder as the cap allows.
 
     Appends by the incremental job leave many small files per folder; the

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 MODES = ("append", "overwrite", "overwrite_partitions")
 
 # Default upper bound on rows in one output file.
-DEFAULT_MAX_RECORDS_PER_FILE = 5_000_000
+DEFAULT_MAX_RECORDS_PER_FILE = 1_000_000
 
 
 def _writer(df: DataFrame, mode: str, partition_by: list[str] | None):
