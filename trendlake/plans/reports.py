@@ -441,3 +441,21 @@ def channel_region_spread(spark: SparkSession, folder: str) -> DataFrame:
     # The window sees at most one row per region of a channel.
     total = F.sum("rows").over(Window.partitionBy("channel_title"))
     return per.select("channel_title", "region", "rows", (F.col("rows") / total).alias("share"))
+
+
+def category_label_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many current rows per region carry a category the region's documents title.
+
+    One row per region: rows, labelled (rows whose category_id has a title
+    in the latest document of that region listing it), and share =
+    labelled / rows. Unlabelled rows show as an unnamed category on the
+    dashboard.
+    """
+    from trendlake.plans.categories import titles_by_region
+
+    cur = _current(spark, folder)
+    titles = titles_by_region(tables.category_docs(spark, folder)).where(F.col("snippet_title").isNotNull())
+    keys = titles.select(F.col("region").alias("_r"), F.col("id").alias("_id"), F.lit(True).alias("_has"))
+    joined = join_equi(cur.select("region", "category_id"), keys, ["region", "category_id"], ["_r", "_id"], how="left", broadcast_max_rows=1_000_000)
+    agg = joined.groupBy("region").agg(F.count(F.lit(1)).alias("rows"), F.count("_has").alias("labelled"))
+    return agg.select("region", "rows", "labelled", (F.col("labelled") / F.col("rows")).alias("share"))
