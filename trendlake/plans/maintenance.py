@@ -27,7 +27,7 @@ from trendlake.plans.pipelines import (
 )
 from trendlake.sinks.catalog import discover_partitions as recover_partitions
 from trendlake.sinks.catalog import publish_table, register_table
-from trendlake.sinks.files import DEFAULT_MAX_RECORDS_PER_FILE, write_compacted_parquet, write_parquet
+from trendlake.sinks.files import DEFAULT_MAX_RECORDS_PER_FILE, balanced_for_write, write_compacted_parquet, write_parquet
 from trendlake.sources import tables
 from trendlake.sources.landing import CSV_READ_OPTIONS, RAW_TREE_SCHEMA, read_statistics_tree
 from trendlake.sources.landing import land_by_region as land_rows
@@ -156,7 +156,7 @@ def _with_month(df: DataFrame) -> DataFrame:
 def create_current_table(spark: SparkSession, typed: DataFrame, table: str, path: str) -> DataFrame:
     """Store the current rows of already typed statistics rows."""
     current = _with_month(reduce_to_current(typed, keep_ordering=True))
-    write_parquet(current, path, partition_by=CURRENT_PARTITIONS)
+    write_parquet(balanced_for_write(current, CURRENT_PARTITIONS), path, partition_by=CURRENT_PARTITIONS)
     return register_table(spark, table, path, schema=current.schema, partition_by=CURRENT_PARTITIONS)
 
 
@@ -173,7 +173,7 @@ def merge_increment(spark: SparkSession, table: str, path: str, increment: DataF
     stored = spark.table(table)
     existing = stored.join(touched, CURRENT_PARTITIONS, "left_semi").drop("trending_month")
     merged = reduce_to_current(existing.unionByName(increment.select(*existing.columns)), keep_ordering=True)
-    write_parquet(_with_month(merged), staging, partition_by=CURRENT_PARTITIONS)
+    write_parquet(balanced_for_write(_with_month(merged), CURRENT_PARTITIONS), staging, partition_by=CURRENT_PARTITIONS)
     write_parquet(spark.read.parquet(staging), path, mode="overwrite_partitions", partition_by=CURRENT_PARTITIONS)
     recover_partitions(spark, table)
     return spark.table(table)

@@ -16,7 +16,7 @@ from trendlake.functions.rules import (
     utc_date,
 )
 from trendlake.plans.pipelines import Lake
-from trendlake.sinks.files import write_parquet
+from trendlake.sinks.files import balanced_for_write, write_parquet
 from trendlake.sources import tables
 from trendlake.sources.tables import RAW_STATISTICS_COLUMNS
 
@@ -74,7 +74,7 @@ def quarantine_bad_statistics(spark: SparkSession, folder: str) -> DataFrame:
     flagged = tables.trending_rows(spark, folder).select(*RAW_STATISTICS_COLUMNS, rejection_reasons().alias("reasons"))
     flagged = flagged.withColumn("status", F.when(F.size("reasons") > 0, "quarantine").otherwise("loaded"))
     path = lake.path("raw", "validated")
-    write_parquet(flagged, path, partition_by=["status"])
+    write_parquet(balanced_for_write(flagged, ["status"]), path, partition_by=["status"])
     quarantine = spark.read.parquet(path).where(F.col("status") == "quarantine").drop("status")
     return quarantine.select(*RAW_STATISTICS_COLUMNS, "reasons")
 
