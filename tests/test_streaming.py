@@ -115,3 +115,25 @@ def test_incremental_cleanse_from_landed_csv_folders(spark, scratch):
     start_incremental_cleanse(spark, csv_tree_stream(spark, root, ("ca", "gb", "us")), out, ck)
     got = sorted((r.video_id, r.views, r.region, r.title) for r in spark.read.parquet(out).collect())
     assert got == [("v1", 10, "ca", 'a "quoted"\ntitle'), ("v3", None, "us", 'a "quoted"\ntitle')]
+
+
+def test_category_stream_stopped_mid_backlog_resumes_exactly(spark, scratch):
+    from trendlake.operators.categories import CATEGORY_COLUMNS, category_elements
+    from trendlake.streaming.categories import document_stream
+
+    land, out, bad, ck = f"{scratch}/land", f"{scratch}/out", f"{scratch}/bad", f"{scratch}/ck"
+    now = time.time()
+    for i in range(6):
+        put(f"{land}/ref/R{i}.json", DOC_V1.replace('"id": "1"', f'"id": "{i}"'), now - 100 + i)
+    # Take one file per micro-batch and stop after the first batch completes.
+    rows = category_elements(document_stream(spark, land, max_files_per_trigger=1), keep=["object_key"]).select("object_key", *CATEGORY_COLUMNS)
+    query = rows.writeStream.format("parquet").option("checkpointLocation", f"{ck}/categories").trigger(processingTime="0 seconds").start(out)
+    deadline = time.time() + 60
+    while not [p for p in query.recentProgress if p["numInputRows"] > 0] and time.time() < deadline:
+        time.sleep(0.2)
+    query.stop()
+    partial = spark.read.parquet(out).count()
+    assert 1 <= partial <= 6
+    start_category_stream(spark, land, out, bad, ck)
+    got = sorted((r.object_key, r.id) for r in spark.read.parquet(out).collect())
+    assert got == [(f"ref/R{i}.json", i) for i in range(6)]
