@@ -113,3 +113,33 @@ def test_register_table_declares_partition_types(spark, scratch):
     ensure_database(spark, "reg_test", f"{scratch}/db")
     t = register_table(spark, "reg_test.p", f"{scratch}/p", schema=df.schema, partition_by=["category_id"])
     assert dict(t.dtypes)["category_id"] == "bigint" and t.count() == 1
+
+
+def test_register_infers_json_and_csv_folders(spark, scratch):
+    os.makedirs(f"{scratch}/j")
+    with open(f"{scratch}/j/part.json", "w") as fh:
+        fh.write('{"id": 1, "title": "a"}\n{"id": 2, "title": "b"}\n')
+    os.makedirs(f"{scratch}/c")
+    with open(f"{scratch}/c/part.csv", "w") as fh:
+        fh.write("id,title\n1,a\n")
+    ensure_database(spark, "infer_test", f"{scratch}/db")
+    j = register_table(spark, "infer_test.j", f"{scratch}/j", source="json")
+    assert dict(j.dtypes) == {"id": "bigint", "title": "string"} and j.count() == 2
+    c = register_table(spark, "infer_test.c", f"{scratch}/c", source="csv", header="true")
+    assert c.columns == ["id", "title"] and c.count() == 1
+
+
+def test_legacy_encoding_reads_without_damage(spark, scratch):
+    os.makedirs(f"{scratch}/raw/region=jp")
+    header = ",".join(CSV_COLUMNS)
+    # Made-up row for the test: a Japanese title stored as Shift_JIS.
+    line = ",".join("日本語" if c == "title" else "x" for c in CSV_COLUMNS)
+    with open(f"{scratch}/raw/region=jp/JPvideos_1.csv", "wb") as fh:
+        fh.write((header + "\n" + line + "\n").encode("shift_jis"))
+    old = spark.conf.get("spark.sql.legacy.javaCharsets", "false")
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    try:
+        assert read_statistics_tree(spark, f"{scratch}/raw", encoding="Shift_JIS").first().title == "日本語"
+        assert "�" in read_statistics_tree(spark, f"{scratch}/raw").first().title
+    finally:
+        spark.conf.set("spark.sql.legacy.javaCharsets", old)
