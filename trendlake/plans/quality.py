@@ -86,18 +86,22 @@ def duplicate_rows(raw: DataFrame, long_columns: tuple[str, ...] = ("title", "ta
     the short columns plus a 64-bit hash and the length of each long
     column, which finds every group of identical rows and perhaps a few
     look-alikes. Only the rows of those candidate groups are then grouped
-    by their full values, which is exact.
+    by their full values, which is exact. When the candidates are too
+    many to broadcast, the rows are shuffled once, as a plain grouping
+    would shuffle them.
     """
     cols = raw.columns
     short = [c for c in cols if c not in long_columns]
     digest = [x for c in long_columns for x in (F.xxhash64(F.col(c)).alias(f"_h_{c}"), F.length(c).alias(f"_l_{c}"))]
-    keyed = raw.select(*cols, *digest)
-    sig = short + [f"_{p}_{c}" for c in long_columns for p in ("h", "l")]
-    candidates = keyed.groupBy(*sig).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
-    cond = [keyed[c].eqNullSafe(candidates[c]) for c in sig]
-    suspects = keyed.join(candidates, cond, "left_semi").select(*cols)
-    agg = suspects.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    return agg.where(F.col("copies") > 1).select("video_id", "trending_date", "region", "source_file", "copies")
+    # One struct key: struct equality treats null fields as equal, and a
+    # single plain key keeps one hash partitioning from the join onwards.
+    keyed = raw.select(*long_columns, F.struct(*[F.col(c) for c in short], *digest).alias("_sig"))
+    candidates = keyed.groupBy("_sig").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_sig")
+    suspects = keyed.join(candidates, "_sig", "left_semi")
+    # Grouping by the signature as well lets this aggregation reuse the
+    # join's partitioning when the candidates were too many to broadcast.
+    agg = suspects.groupBy("_sig", *long_columns).agg(F.count(F.lit(1)).alias("copies"))
+    return agg.where(F.col("copies") > 1).select(*[F.col(f"_sig.{c}").alias(c) for c in ("video_id", "trending_date", "region", "source_file")], "copies")
 
 
 def duplicate_statistics_rows(spark: SparkSession, folder: str) -> DataFrame:
