@@ -103,10 +103,30 @@ def test_json_documents_in_subfolders_only(spark, scratch):
     for name, text in [("a.json", '{"items": []}'), ("archive/2024/b.json", '{"items": [{"id": "1"}]}'), ("c.csv", "x,y"), ("d.json.bak", "{}")]:
         with open(f"{scratch}/ref/{name}", "w") as fh:
             fh.write(text)
-    keys = sorted(r.object_key.rsplit("/ref/", 1)[1] for r in read_json_documents(spark, f"{scratch}/ref").collect())
+    keys = sorted(r.object_key for r in read_json_documents(spark, f"{scratch}/ref").collect())
     assert keys == ["a.json", "archive/2024/b.json"]
 
 
+def test_landed_documents_convert_like_the_table(spark, scratch):
+    from trendlake.plans.pipelines import Lake, run_categories
+
+    # Made-up category documents for the test.
+    docs = {
+        "ref/US.json": '{"kind": "l", "items": [{"id": "1", "snippet": {"channelId": "C", "title": "Film", "assignable": true}}]}',
+        "ref/old/CA.json": '{"kind": "l", "items": [{"id": 2, "snippet": {"channelId": "D", "title": "Music", "assignable": false}}]}',
+        "ref/bad.json": '{"kind": "l", "items": [{"id": "3"',
+    }
+    for key, body in docs.items():
+        os.makedirs(os.path.dirname(f"{scratch}/land/{key}"), exist_ok=True)
+        with open(f"{scratch}/land/{key}", "w") as fh:
+            fh.write(body)
+    lake = Lake(root=f"{scratch}/lake", suffix="_landed").create(spark)
+    out = run_categories(spark, read_json_documents(spark, f"{scratch}/land"), lake)
+    assert sorted(tuple(r) for r in out.select("id", "snippet_title").collect()) == [(1, "Film"), (2, "Music")]
+    bad = spark.read.parquet(lake.path("cleansed", "unreadable_documents")).collect()
+    assert [r.object_key for r in bad] == ["ref/bad.json"]
+
+
 def test_register_table_declares_partition_types(spark, scratch):
     df = spark.createDataFrame([(1, 24)], "v bigint, category_id bigint")
     write_parquet(df, f"{scratch}/p", partition_by=["category_id"])
