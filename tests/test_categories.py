@@ -10,6 +10,7 @@ GOOD = '{"kind": "list", "etag": "e0", "items": [\n {"kind": "c", "etag": "e1",
 TRUNCATED = '{"kind": "list", "items": [{"id": "1", "snippet": {"title": "Fi'
 NO_ITEMS = '{"kind": "list", "error": "none"}'
 EMPTY = '{"kind": "list", "items": []}'
+TRAILING = '{"kind": "list", "items": []} trailing'
 
 
 def docs_df(spark, rows):
@@ -17,15 +18,16 @@ def docs_df(spark, rows):
 
 
 def test_document_report(spark):
-    df = docs_df(spark, [("a.json", "us", T0, GOOD), ("b.json", "us", T0, TRUNCATED), ("c.json", None, T0, NO_ITEMS), ("d.json", "kr", T0, EMPTY), ("d.json", "kr", T0, EMPTY)])
+    df = docs_df(spark, [("a.json", "us", T0, GOOD), ("b.json", "us", T0, TRUNCATED), ("c.json", None, T0, NO_ITEMS), ("d.json", "kr", T0, EMPTY), ("d.json", "kr", T0, EMPTY), ("e.json", "kr", T0, TRAILING)])
     got = {r.object_key: tuple(r)[2:] for r in document_report(df).collect()}
     assert got == {
         "a.json": (True, True, 3, 1, True),
         "b.json": (False, False, None, None, False),
         "c.json": (True, False, None, None, False),
         "d.json": (True, True, 0, 0, True),
+        "e.json": (False, False, None, None, False),
     }
-    assert sorted(r.object_key for r in unreadable_documents(df).collect()) == ["b.json", "c.json"]
+    assert sorted(r.object_key for r in unreadable_documents(df).collect()) == ["b.json", "c.json", "e.json"]
 
 
 def test_categories_flatten_and_type_ids(spark):

@@ -32,9 +32,14 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """
     doc = F.try_parse_json(F.col(body))
     items = F.try_variant_get(doc, "$.items", "array<variant>")
+    # The variant parser stops after the first value; wrapped in brackets,
+    # a body that is exactly one value is an array of length one, while
+    # trailing text makes it invalid.
+    single = F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1
+    is_json = doc.isNotNull() & F.coalesce(single, F.lit(False))
     return (
-        docs.withColumn("_items", items)
-        .withColumn("is_json", doc.isNotNull())
+        docs.withColumn("is_json", is_json)
+        .withColumn("_items", F.when(F.col("is_json"), items))
         .withColumn("has_items", F.col("_items").isNotNull())
         .withColumn("readable", F.col("is_json") & F.col("has_items"))
     )
