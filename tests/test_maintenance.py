@@ -124,3 +124,17 @@ def test_exact_median_matches_spark_median(spark):
     # Forced through the radix select, and through the in-memory path.
     assert {r.g: r.median for r in exact_median(df, ["g"], "v", in_memory_max_rows=0).collect()} == want
     assert {r.g: r.median for r in exact_median(df, ["g"], "v").collect()} == want
+
+
+def test_reports_from_the_stored_current_table_equal_the_queries(spark, data_root):
+    from trendlake.plans import reports
+    from trendlake.plans.dashboard import publish_reports
+
+    folder = f"{data_root}/odd"
+    lake = Lake.fresh(spark, "t_dashboard").create(spark)
+    typed = typed_observations(tables.trending_rows(spark, folder))
+    stored = create_current_table(spark, typed, f"{lake.db('cleansed')}.cur", lake.path("cleansed", "cur"))
+    names = ["video_dimension", "top_videos_by_region", "tag_frequency", "weekly_category_trend", "region_overlap_matrix", "category_share_by_region"]
+    published = publish_reports(spark, lake, stored, names)
+    for name in names:
+        assert rows_of(published[name]) == rows_of(getattr(reports, name)(spark, folder)), name

@@ -5,7 +5,8 @@
 
 ``refresh`` rebuilds the categories, cleansed statistics, analytics table
 and trend report under a fixed lake root, registered in the databases
-``cleansed`` and ``analytics``. ``query`` runs one query over the raw
+``cleansed`` and ``analytics``; with ``--with-reports`` it also stores the
+current rows and publishes the dashboard reports from them. ``query`` runs one query over the raw
 folder and writes its result as Parquet.
 """
 
@@ -38,6 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     refresh = sub.add_parser("refresh", help="rebuild the lake under a fixed root")
     refresh.add_argument("--raw", required=True)
     refresh.add_argument("--lake", required=True)
+    refresh.add_argument("--with-reports", action="store_true", help="also store the current rows and publish the dashboard reports")
     query = sub.add_parser("query", help="run one query and write its result")
     query.add_argument("name", choices=sorted(_queries()))
     query.add_argument("--raw", required=True)
@@ -46,7 +48,17 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session("trendlake-" + args.command)
     if args.command == "refresh":
-        refresh_lake(spark, Lake(root=args.lake).create(spark), args.raw)
+        lake = Lake(root=args.lake).create(spark)
+        refresh_lake(spark, lake, args.raw)
+        if args.with_reports:
+            from trendlake.operators.statistics import typed_observations
+            from trendlake.plans.dashboard import publish_reports
+            from trendlake.plans.maintenance import create_current_table
+            from trendlake.sources import tables
+
+            typed = typed_observations(tables.trending_rows(spark, args.raw))
+            current = create_current_table(spark, typed, f"{lake.db('cleansed')}.current_statistics", lake.path("cleansed", "current_statistics"))
+            publish_reports(spark, lake, current)
     else:
         _queries()[args.name](spark, args.raw).write.mode("overwrite").parquet(args.out)
 

@@ -53,14 +53,18 @@ def video_dimension(spark: SparkSession, folder: str) -> DataFrame:
     The descriptive values come from the row with the latest
     (trending_date, landed_at), ties going to the smaller region.
     """
-    cur = _current(spark, folder)
+    return video_dimension_from(_current(spark, folder))
+
+
+def video_dimension_from(current: DataFrame) -> DataFrame:
+    """Video dimension from current rows."""
     # min over (-day, -landed, region) is the latest day and landing, then the smaller region.
     order = F.struct(
         (-F.unix_date("trending_date")).alias("d"),
         (-F.unix_micros("landed_at")).alias("l"),
         F.col("region").alias("r"),
     )
-    agg = cur.groupBy("video_id").agg(
+    agg = current.groupBy("video_id").agg(
         F.min("trending_date").alias("first_trending_date"),
         F.max("trending_date").alias("last_trending_date"),
         F.array_sort(F.collect_set("region")).alias("regions"),
@@ -81,7 +85,12 @@ def video_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """One row per channel with videos, rows, regions, span and main category."""
-    cur = _current(spark, folder).where(F.col("channel_title").isNotNull())
+    return channel_dimension_from(_current(spark, folder))
+
+
+def channel_dimension_from(current: DataFrame) -> DataFrame:
+    """Channel dimension from current rows."""
+    cur = current.where(F.col("channel_title").isNotNull())
     per_cat = (
         cur.where(F.col("category_id").isNotNull())
         .groupBy("channel_title", "category_id")
@@ -105,7 +114,12 @@ def channel_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def trend_report_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Trending metrics per channel across all regions."""
-    cur = _current(spark, folder).where(F.col("channel_title").isNotNull())
+    return trend_report_by_channel_from(_current(spark, folder))
+
+
+def trend_report_by_channel_from(current: DataFrame) -> DataFrame:
+    """Trend report by channel from current rows."""
+    cur = current.where(F.col("channel_title").isNotNull())
     return cur.groupBy("channel_title").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("video_id").alias("videos"),
@@ -115,8 +129,13 @@ def trend_report_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 def trend_report_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Daily trending metrics per region."""
+    return trend_report_by_date_from(_current(spark, folder))
+
+
+def trend_report_by_date_from(current: DataFrame) -> DataFrame:
+    """Trend report by date from current rows."""
     return (
-        _current(spark, folder)
+        current
         .groupBy("region", "trending_date")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("video_id").alias("videos"), *_sums("views", "likes", "comment_count"))
     )
@@ -128,7 +147,12 @@ def top_videos_by_region(spark: SparkSession, folder: str, k: int = 10) -> DataF
     A video's peak row is its largest views there, earliest day first; ties
     between videos go to the smaller video_id.
     """
-    cur = _current(spark, folder).where(F.col("views").isNotNull())
+    return top_videos_by_region_from(_current(spark, folder), k=k)
+
+
+def top_videos_by_region_from(current: DataFrame, k: int = 10) -> DataFrame:
+    """Top videos by region from current rows."""
+    cur = current.where(F.col("views").isNotNull())
     peaks = cur.groupBy("video_id", "region").agg(
         F.max(F.struct("views", (-F.unix_date("trending_date")).alias("d"), "title", "channel_title")).alias("_p")
     ).select("video_id", "region", F.col("_p.views").alias("peak_views"), F.col("_p.title").alias("title"), F.col("_p.channel_title").alias("channel_title"))
@@ -138,7 +162,12 @@ def top_videos_by_region(spark: SparkSession, folder: str, k: int = 10) -> DataF
 
 def top_channels_by_category(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` channels with the most trending videos in each category."""
-    cur = _current(spark, folder).where(F.col("category_id").isNotNull() & F.col("channel_title").isNotNull())
+    return top_channels_by_category_from(_current(spark, folder), k=k)
+
+
+def top_channels_by_category_from(current: DataFrame, k: int = 5) -> DataFrame:
+    """Top channels by category from current rows."""
+    cur = current.where(F.col("category_id").isNotNull() & F.col("channel_title").isNotNull())
     per = cur.groupBy("category_id", "channel_title").agg(F.count_distinct("video_id").alias("videos"), F.count(F.lit(1)).alias("rows"))
     top = top_k_per_group(per, ["category_id"], [F.col("videos").desc(), F.col("rows").desc(), F.col("channel_title").asc()], k)
     return top.select("category_id", F.col("rank").cast("int").alias("rank"), "channel_title", "videos", "rows")
@@ -197,7 +226,12 @@ def engagement_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def days_to_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Days from publishing to the first trending day, per video."""
-    agg = _current(spark, folder).groupBy("video_id").agg(
+    return days_to_trend_from(_current(spark, folder))
+
+
+def days_to_trend_from(current: DataFrame) -> DataFrame:
+    """Days to trend from current rows."""
+    agg = current.groupBy("video_id").agg(
         F.min("trending_date").alias("first_trending_date"), F.min("publish_time").alias("publish_time")
     )
     return agg.select(
@@ -214,7 +248,12 @@ def trending_streaks(spark: SparkSession, folder: str) -> DataFrame:
     Days of one run share ``day - position``; a group holds at most one row
     per calendar day, so it stays small whatever the table size.
     """
-    days = _current(spark, folder).select("video_id", "region", "trending_date").distinct()
+    return trending_streaks_from(_current(spark, folder))
+
+
+def trending_streaks_from(current: DataFrame) -> DataFrame:
+    """Trending streaks from current rows."""
+    days = current.select("video_id", "region", "trending_date").distinct()
     w = Window.partitionBy("video_id", "region").orderBy("trending_date")
     runs = (
         days.withColumn("_run", F.date_sub("trending_date", F.row_number().over(w).cast("int")))
@@ -236,8 +275,13 @@ def trending_streaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def trending_duration(spark: SparkSession, folder: str) -> DataFrame:
     """Days on the trending list per video and region, with first and last day."""
+    return trending_duration_from(_current(spark, folder))
+
+
+def trending_duration_from(current: DataFrame) -> DataFrame:
+    """Trending duration from current rows."""
     return (
-        _current(spark, folder)
+        current
         .groupBy("video_id", "region")
         .agg(F.count_distinct("trending_date").alias("days"), F.min("trending_date").alias("first_date"), F.max("trending_date").alias("last_date"))
     )
@@ -245,15 +289,24 @@ def trending_duration(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_region_videos(spark: SparkSession, folder: str) -> DataFrame:
     """Videos that trended in two or more regions, with the regions."""
-    agg = _current(spark, folder).groupBy("video_id").agg(F.array_sort(F.collect_set("region")).alias("regions"))
+    return cross_region_videos_from(_current(spark, folder))
+
+
+def cross_region_videos_from(current: DataFrame) -> DataFrame:
+    """Cross region videos from current rows."""
+    agg = current.groupBy("video_id").agg(F.array_sort(F.collect_set("region")).alias("regions"))
     return agg.select("video_id", "regions", F.size("regions").cast("int").alias("region_count")).where(F.col("region_count") >= 2)
 
 
 def daily_view_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Views gained since the previous trending snapshot of the same video and region."""
-    cur = _current(spark, folder)
+    return daily_view_growth_from(_current(spark, folder))
+
+
+def daily_view_growth_from(current: DataFrame) -> DataFrame:
+    """Daily view growth from current rows."""
     w = Window.partitionBy("video_id", "region").orderBy("trending_date")
-    return cur.select(
+    return current.select(
         "video_id",
         "region",
         "trending_date",
@@ -265,13 +318,23 @@ def daily_view_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 def tag_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct videos carrying each normalised tag, per region."""
-    tagged = _current(spark, folder, ("tags",)).select("region", "video_id", F.explode(tag_list("tags")).alias("tag"))
+    return tag_frequency_from(_current(spark, folder, ("tags",)))
+
+
+def tag_frequency_from(current: DataFrame) -> DataFrame:
+    """Tag frequency from current rows. Needs the tags column."""
+    tagged = current.select("region", "video_id", F.explode(tag_list("tags")).alias("tag"))
     return tagged.groupBy("region", "tag").agg(F.count_distinct("video_id").alias("videos"))
 
 
 def disabled_features_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of videos with comments or ratings switched off, per category."""
-    per_video = _current(spark, folder).groupBy("category_id", "video_id").agg(
+    return disabled_features_share_from(_current(spark, folder))
+
+
+def disabled_features_share_from(current: DataFrame) -> DataFrame:
+    """Disabled features share from current rows."""
+    per_video = current.groupBy("category_id", "video_id").agg(
         F.bool_or(F.coalesce(F.col("comments_disabled"), F.lit(False))).alias("c"),
         F.bool_or(F.coalesce(F.col("ratings_disabled"), F.lit(False))).alias("r"),
     )
@@ -292,14 +355,24 @@ def disabled_features_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def removed_videos(spark: SparkSession, folder: str) -> DataFrame:
     """Videos flagged removed or in error while trending, per region."""
-    flagged = _current(spark, folder).where(F.col("video_error_or_removed"))
+    return removed_videos_from(_current(spark, folder))
+
+
+def removed_videos_from(current: DataFrame) -> DataFrame:
+    """Removed videos from current rows."""
+    flagged = current.where(F.col("video_error_or_removed"))
     return flagged.groupBy("video_id", "region").agg(F.count(F.lit(1)).alias("flagged_rows"), F.min("trending_date").alias("first_flagged_date"))
 
 
 def publish_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Videos by UTC weekday and hour of publishing, per region."""
+    return publish_hour_profile_from(_current(spark, folder))
+
+
+def publish_hour_profile_from(current: DataFrame) -> DataFrame:
+    """Publish hour profile from current rows."""
     first = (
-        _current(spark, folder)
+        current
         .where(F.col("publish_time").isNotNull())
         .groupBy("video_id", "region")
         .agg(F.min("publish_time").alias("p"))
@@ -318,7 +391,12 @@ def weekly_category_trend(spark: SparkSession, folder: str) -> DataFrame:
     missing week counts as 0 and the earliest week in the data has no
     change. The earliest week is a scalar subquery, not a join.
     """
-    cur = _current(spark, folder).withColumn("week_start", F.date_sub("trending_date", F.weekday("trending_date")))
+    return weekly_category_trend_from(_current(spark, folder))
+
+
+def weekly_category_trend_from(current: DataFrame) -> DataFrame:
+    """Weekly category trend from current rows."""
+    cur = current.withColumn("week_start", F.date_sub("trending_date", F.weekday("trending_date")))
     weekly = cur.groupBy("region", "category_id", "week_start").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("video_id").alias("videos")
     )
@@ -343,7 +421,12 @@ def weekly_category_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_entrants_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Videos entering each region's trending list for the first time, per day."""
-    first = _current(spark, folder).groupBy("video_id", "region").agg(F.min("trending_date").alias("trending_date"))
+    return new_entrants_by_date_from(_current(spark, folder))
+
+
+def new_entrants_by_date_from(current: DataFrame) -> DataFrame:
+    """New entrants by date from current rows."""
+    first = current.groupBy("video_id", "region").agg(F.min("trending_date").alias("trending_date"))
     return first.groupBy("region", "trending_date").agg(F.count(F.lit(1)).alias("new_videos"))
 
 
@@ -396,24 +479,36 @@ def region_overlap_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_category_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Current rows whose category_id matches no category, by region and id."""
-    cur = _current(spark, folder)
-    ids = categories(tables.category_docs(spark, folder)).select("id").where(F.col("id").isNotNull()).distinct()
-    unmatched = cur.join(ids, cur["category_id"] == ids["id"], "left_anti")
+    return unmatched_categories(_current(spark, folder), categories(tables.category_docs(spark, folder)))
+
+
+def unmatched_categories(current: DataFrame, cats: DataFrame) -> DataFrame:
+    """Rows and videos per (region, category_id) of current rows whose id is
+    null or absent from the category table ``cats``."""
+    ids = cats.select("id").where(F.col("id").isNotNull()).distinct()
+    unmatched = current.join(ids, current["category_id"] == ids["id"], "left_anti")
     return unmatched.groupBy("region", "category_id").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("video_id").alias("videos"))
 
 
 def campaign_category_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Per region and category: local title, videos, median views, engagement and share."""
+    return scorecard(_current(spark, folder), tables.category_docs(spark, folder))
+
+
+def scorecard(current: DataFrame, docs: DataFrame) -> DataFrame:
+    """Advertiser scorecard per (region, category_id) from current rows and
+    category documents: the region's title, videos, exact median views of
+    the latest snapshots, like ratio, comment rate and row share."""
     from trendlake.plans.categories import titles_by_region
 
-    cur = _current(spark, folder)
+    cur = current
     snap = latest_snapshot(cur).where(F.col("category_id").isNotNull())
     videos = snap.groupBy("region", "category_id").agg(F.count(F.lit(1)).alias("videos"))
     medians = exact_median(snap, ["region", "category_id"], "views", out="median_views")
     base = videos.join(medians, ["region", "category_id"], "left")
     eng = engagement(cur).select("region", "category_id", "like_ratio", "comment_rate")
     share = category_share(cur).select("region", "category_id", F.col("share").alias("row_share"))
-    titles = titles_by_region(tables.category_docs(spark, folder)).select(
+    titles = titles_by_region(docs).select(
         "region", F.col("id").alias("category_id"), "snippet_title"
     )
     keys = ["region", "category_id"]
@@ -436,7 +531,12 @@ def channel_region_spread(spark: SparkSession, folder: str) -> DataFrame:
     current rows of the channel; null channel titles are left out. A
     channel with a share near 1 trends in one market only.
     """
-    cur = _current(spark, folder).where(F.col("channel_title").isNotNull())
+    return channel_region_spread_from(_current(spark, folder))
+
+
+def channel_region_spread_from(current: DataFrame) -> DataFrame:
+    """Channel region spread from current rows."""
+    cur = current.where(F.col("channel_title").isNotNull())
     per = cur.groupBy("channel_title", "region").agg(F.count(F.lit(1)).alias("rows"))
     # The window sees at most one row per region of a channel.
     total = F.sum("rows").over(Window.partitionBy("channel_title"))
@@ -451,10 +551,15 @@ def category_label_coverage(spark: SparkSession, folder: str) -> DataFrame:
     labelled / rows. Unlabelled rows show as an unnamed category on the
     dashboard.
     """
+    return label_coverage(_current(spark, folder), tables.category_docs(spark, folder))
+
+
+def label_coverage(current: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows, labelled rows and their share per region, from current rows and category documents."""
     from trendlake.plans.categories import titles_by_region
 
-    cur = _current(spark, folder)
-    titles = titles_by_region(tables.category_docs(spark, folder)).where(F.col("snippet_title").isNotNull())
+    cur = current
+    titles = titles_by_region(docs).where(F.col("snippet_title").isNotNull())
     keys = titles.select(F.col("region").alias("_r"), F.col("id").alias("_id"), F.lit(True).alias("_has"))
     joined = join_equi(cur.select("region", "category_id"), keys, ["region", "category_id"], ["_r", "_id"], how="left", broadcast_max_rows=1_000_000)
     agg = joined.groupBy("region").agg(F.count(F.lit(1)).alias("rows"), F.count("_has").alias("labelled"))
