@@ -463,7 +463,8 @@ def region_overlap(current: DataFrame) -> DataFrame:
         .groupBy(F.col("a").alias("region_a"), F.col("b").alias("region_b"))
         .agg(F.sum("n").alias("shared_videos"))
     )
-    present = per_set.select(F.explode("rs").alias("r")).distinct().agg(F.array_sort(F.collect_list("r")).alias("all"))
+    # One row: the regions present, from at most one set per region combination.
+    present = per_set.agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("rs")))).alias("all"))
     all_pairs = present.select(F.posexplode("all").alias("i", "region_a"), "all").select(
         "region_a", F.explode(F.slice("all", F.col("i") + 2, F.lit(1_000_000))).alias("region_b")
     )
