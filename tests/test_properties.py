@@ -95,3 +95,51 @@ def test_flatten_keeps_rows_and_values(spark, rows):
     assert len(flat) == len(rows)
     expected = [(None, None) if r is None else (r[0], None if r[1] is None else r[1][0]) for r in rows]
     assert sorted((tuple(x) for x in flat), key=repr) == sorted(expected, key=repr)
+
+
+raw_row = st.fixed_dictionaries(
+    {
+        "video_id": st.sampled_from(["v1", " v1", "v2 ", "v3", "", "  ", None]),
+        "trending_date": st.sampled_from(["2026-01-01", "2026-01-02", "2026-02-30", None]),
+        "region": st.sampled_from(["us", "ca"]),
+        "views": st.sampled_from(["10", " 10", "7", "1,000", "-1", None, "n/a"]),
+        "title": st.sampled_from(["a", "b", " b ", "Z", None]),
+        "landed": st.integers(0, 2),
+    }
+)
+
+
+def py_current(rows):
+    best = {}
+    for r in rows:
+        vid = None if r["video_id"] is None else r["video_id"].strip(TRIM)
+        day = py_date(r["trending_date"])
+        if not vid or day is None:
+            continue
+        key = (vid, day, r["region"])
+        rank = (r["landed"], (0, 0) if py_int(r["views"]) is None else (1, py_int(r["views"])), (0, "") if r["title"] is None else (1, r["title"]))
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, r)
+    return {k: (v[1]["landed"], py_int(v[1]["views"]), None if v[1]["title"] is None else v[1]["title"].strip(TRIM)) for k, v in best.items()}
+
+
+@SETTINGS
+@given(st.lists(raw_row, min_size=1, max_size=40))
+def test_current_rows_match_brute_force(spark, rows):
+    from trendlake.operators.statistics import current_rows
+    from trendlake.sources.tables import RAW_STATISTICS_COLUMNS
+
+    base = dt.datetime(2026, 1, 5)
+    full = []
+    for r in rows:
+        values = dict.fromkeys(RAW_STATISTICS_COLUMNS)
+        values.update({k: r[k] for k in ("video_id", "trending_date", "region", "views", "title")})
+        values["source_file"] = "f"
+        values["landed_at"] = base + dt.timedelta(days=r["landed"])
+        full.append(tuple(values[c] for c in RAW_STATISTICS_COLUMNS))
+    df = spark.createDataFrame(full, ", ".join(f"{c} string" for c in RAW_STATISTICS_COLUMNS[:-1]) + ", landed_at timestamp")
+    got = {
+        (r.video_id, r.trending_date, r.region): ((r.landed_at - base).days, r.views, r.title)
+        for r in current_rows(df).collect()
+    }
+    assert got == py_current(rows)
