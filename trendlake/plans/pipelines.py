@@ -203,12 +203,9 @@ def analytics_publish_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trend_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Dashboard metrics by region and category title."""
-    lake = Lake.fresh(spark, "report").create(spark)
-    run_categories(spark, tables.category_docs(spark, folder), lake)
-    run_cleansing(spark, tables.trending_rows(spark, folder), lake)
-    run_analytics(spark, lake, unique=True)
-    return _ordered(run_report(spark, lake), REPORT_COLUMNS)
+    """Dashboard metrics by region and category title, from the analytics
+    table with one category row per id, written as a report table."""
+    return _ordered(refresh_lake(spark, Lake.fresh(spark, "report").create(spark), folder), REPORT_COLUMNS)
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
