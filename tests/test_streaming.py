@@ -137,3 +137,23 @@ def test_category_stream_stopped_mid_backlog_resumes_exactly(spark, scratch):
     start_category_stream(spark, land, out, bad, ck)
     got = sorted((r.object_key, r.id) for r in spark.read.parquet(out).collect())
     assert got == [(f"ref/R{i}.json", i) for i in range(6)]
+
+
+def test_current_rows_stream_equals_batch(spark, data_root, scratch):
+    from trendlake.operators.statistics import CURRENT_COLUMNS, current_rows
+    from trendlake.plans.pipelines import Lake
+    from trendlake.sources import tables
+    from trendlake.streaming.statistics import start_current_rows_stream
+
+    raw = tables.trending_rows(spark, f"{data_root}/odd")
+    lake = Lake(root=f"{scratch}/lake", suffix="_stream_current").create(spark)
+    table, path, land, ck = f"{lake.db('cleansed')}.current", lake.path("cleansed", "current"), f"{scratch}/land", f"{scratch}/ck"
+    cuts = ["2025-12-15", "2026-02-15"]
+    waves = [F.col("landed_at") < cuts[0], (F.col("landed_at") >= cuts[0]) & (F.col("landed_at") < cuts[1]), F.col("landed_at") >= cuts[1]]
+    for wave in waves:
+        raw.where(wave).write.mode("append").parquet(land)
+        start_current_rows_stream(spark, land, table, path, ck)
+    start_current_rows_stream(spark, land, table, path, ck)
+    got = sorted((tuple(r) for r in spark.table(table).select(*CURRENT_COLUMNS).collect()), key=repr)
+    want = sorted((tuple(r) for r in current_rows(raw).select(*CURRENT_COLUMNS).collect()), key=repr)
+    assert got == want

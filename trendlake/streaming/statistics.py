@@ -130,3 +130,33 @@ def read_trend_counts(spark: SparkSession, results: str) -> DataFrame:
         "observations",
         F.when(F.col("with_views") > 0, F.col("views")).alias("views"),
     )
+
+
+def start_current_rows_stream(spark: SparkSession, landing_root: str, table: str, path: str, checkpoint: str) -> None:
+    """Merge newly landed statistics into the stored current-row table, then stop.
+
+    Each micro-batch is typed and merged by observation key into the
+    (region, month) partitions it touches, as the batch merge job does;
+    the table is created on the first batch. Merging the same rows twice
+    changes nothing, so a replayed batch leaves the table as it was.
+    """
+    from trendlake.plans.maintenance import create_current_table, merge_increment
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        typed = typed_observations(batch)
+        if not session.catalog.tableExists(table):
+            create_current_table(session, typed, table, path)
+        else:
+            merge_increment(session, table, path, typed, f"{path}_staging/batch={batch_id}")
+
+    query = (
+        raw_rows_stream(spark, landing_root)
+        .writeStream.foreachBatch(merge)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
