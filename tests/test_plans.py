@@ -75,3 +75,16 @@ def test_reports_do_not_read_or_shuffle_long_text(spark, data_root):
     cols = scanned_columns(plan_of(reports.trend_report_by_channel(spark, f"{data_root}/sf0.001")))
     assert "description" not in cols and "tags" not in cols
     assert {"description", "tags"} <= scanned_columns(plan_of(reports.dedupe_statistics(spark, f"{data_root}/sf0.001")))
+
+
+def test_cleansing_reads_only_its_region_folders(spark, data_root):
+    from trendlake.operators.statistics import cleanse
+    from trendlake.plans.pipelines import Lake, land_raw_statistics
+    from trendlake.sources import tables
+
+    lake = Lake.fresh(spark, "t_raw_table").create(spark)
+    raw = land_raw_statistics(spark, tables.trending_rows(spark, f"{data_root}/sf0.001"), lake)
+    assert raw.select("region").distinct().count() == 10
+    plan = plan_of(cleanse(raw))
+    partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "region" in partition_filters and "ca" in partition_filters and "gb" in partition_filters and "us" in partition_filters

@@ -61,6 +61,10 @@ class Lake:
             ensure_database(spark, self.db(zone), f"{self.root}/{zone}/_db")
         return self
 
+    @property
+    def raw_statistics_table(self) -> str:
+        return f"{self.db('raw')}.statistics_rows"
+
     @property
     def categories_table(self) -> str:
         return f"{self.db('cleansed')}.categories"
@@ -78,6 +82,18 @@ class Lake:
         return f"{self.db('analytics')}.trend_report"
 
 
+def land_raw_statistics(spark: SparkSession, rows: DataFrame, lake: Lake, mode: str = "overwrite_partitions") -> DataFrame:
+    """Lay out landed statistics rows as a raw table partitioned by region.
+
+    Values are kept exactly as text (Parquet keeps empty strings apart
+    from nulls, which CSV cannot). Jobs that read the table with a region
+    predicate then open only those region folders.
+    """
+    path = lake.path("raw", "statistics_rows")
+    write_parquet(balanced_for_write(rows, ["region"]), path, mode=mode, partition_by=["region"])
+    return register_table(spark, lake.raw_statistics_table, path, schema=rows.schema, partition_by=["region"])
+
+
 def run_categories(spark: SparkSession, docs: DataFrame, lake: Lake) -> DataFrame:
     """Convert the current version of every document into the category table.
 
@@ -180,9 +196,14 @@ def categories_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def statistics_cleanse(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed statistics of ca, gb and us, stored by region."""
+    """Typed statistics of ca, gb and us, stored by region.
+
+    The landed rows are laid out as a region-partitioned raw table first,
+    so the cleansing reads only the ca, gb and us folders.
+    """
     lake = Lake.fresh(spark, "cleanse").create(spark)
-    return _ordered(run_cleansing(spark, tables.trending_rows(spark, folder), lake), CLEANSED_COLUMNS)
+    raw = land_raw_statistics(spark, tables.trending_rows(spark, folder), lake)
+    return _ordered(run_cleansing(spark, raw, lake), CLEANSED_COLUMNS)
 
 
 def _published(spark: SparkSession, folder: str, unique: bool) -> DataFrame:
