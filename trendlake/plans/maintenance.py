@@ -22,6 +22,7 @@ from trendlake.plans.pipelines import (
     CATEGORY_BROADCAST_MAX_ROWS,
     Lake,
     analytics_rows,
+    land_raw_statistics,
     run_categories,
     run_cleansing,
 )
@@ -94,7 +95,7 @@ def discover_partitions(spark: SparkSession, folder: str, late_region: str = "us
 def overwrite_region_partitions(spark: SparkSession, folder: str, region: str = "us") -> DataFrame:
     """Rebuild one region of the cleansed statistics, leaving the others' files as they are."""
     lake = Lake.fresh(spark, "overwrite").create(spark)
-    raw = tables.trending_rows(spark, folder)
+    raw = land_raw_statistics(spark, tables.trending_rows(spark, folder), lake)
     run_cleansing(spark, raw, lake)
     return run_cleansing(spark, raw, lake, regions=(region,), mode="overwrite_partitions").select(*CLEANSED_COLUMNS)
 
