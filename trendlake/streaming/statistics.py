@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from trendlake.operators.statistics import CLEANSE_REGIONS, OBSERVATION_KEY, TIE_BREAK_COLUMNS, cleanse, typed_observations
 from trendlake.sinks.files import write_parquet
 from trendlake.sources.landing import CSV_READ_OPTIONS, RAW_TREE_SCHEMA
+from trendlake.sources.tables import CSV_COLUMNS
 from trendlake.streaming.runs import run_available
 from trendlake.streaming.state import current_row_changes
 
 # Declared schema of landed statistics rows: 16 text columns, then the
 # region, file name and landing time taken from the object.
-RAW_ROWS_SCHEMA = RAW_TREE_SCHEMA.simpleString()[len("struct<") : -1].replace(":", " ") + ", source_file string, landed_at timestamp"
+RAW_ROWS_SCHEMA = ", ".join(f"{c} string" for c in [*CSV_COLUMNS, "region", "source_file"]) + ", landed_at timestamp"
 
 
 def csv_tree_stream(spark: SparkSession, root: str, regions: tuple[str, ...] | None = None) -> DataFrame:
