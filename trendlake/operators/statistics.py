@@ -181,10 +181,3 @@ def reduce_to_current(typed: DataFrame, keep_ordering: bool = False, text_column
         *(hidden if keep_ordering else []),
     )
 
-
-CURRENT_SCHEMA_DDL = (
-    "video_id string, trending_date date, region string, title string, channel_title string, "
-    "category_id bigint, publish_time timestamp, tags string, views bigint, likes bigint, "
-    "dislikes bigint, comment_count bigint, comments_disabled boolean, ratings_disabled boolean, "
-    "video_error_or_removed boolean, description string, source_file string, landed_at timestamp"
-)
