@@ -34,3 +34,25 @@ def test_query_matches_reference(spark, data_root, dataset, name):
     folder = f"{data_root}/{dataset}"
     ok, msg = compare(QUERIES[name](spark, folder), duckdb_for(folder), reference_sql(name))
     assert ok, msg
+
+
+@pytest.fixture(scope="module")
+def empty_tables(data_root):
+    """The raw tables with their schemas and no rows."""
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from tests.support import RAW_TABLES
+
+    folder = tempfile.mkdtemp(prefix="trendlake-empty-")
+    for t in RAW_TABLES:
+        table = pq.read_table(f"{data_root}/sf0.001/{t}.parquet")
+        pq.write_table(table.slice(0, 0), f"{folder}/{t}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", available())
+def test_query_on_empty_tables(spark, empty_tables, name):
+    ok, msg = compare(QUERIES[name](spark, empty_tables), duckdb_for(empty_tables), reference_sql(name))
+    assert ok, msg

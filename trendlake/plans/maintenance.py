@@ -174,8 +174,9 @@ def merge_increment(spark: SparkSession, table: str, path: str, increment: DataF
     stored = spark.table(table)
     existing = stored.join(touched, CURRENT_PARTITIONS, "left_semi").drop("trending_month")
     merged = reduce_to_current(existing.unionByName(increment.select(*existing.columns)), keep_ordering=True)
-    write_parquet(balanced_for_write(_with_month(merged), CURRENT_PARTITIONS), staging, partition_by=CURRENT_PARTITIONS)
-    write_parquet(spark.read.parquet(staging), path, mode="overwrite_partitions", partition_by=CURRENT_PARTITIONS)
+    staged = _with_month(merged)
+    write_parquet(balanced_for_write(staged, CURRENT_PARTITIONS), staging, partition_by=CURRENT_PARTITIONS)
+    write_parquet(spark.read.schema(staged.schema).parquet(staging), path, mode="overwrite_partitions", partition_by=CURRENT_PARTITIONS)
     recover_partitions(spark, table)
     return spark.table(table)
 

@@ -75,7 +75,7 @@ def quarantine_bad_statistics(spark: SparkSession, folder: str) -> DataFrame:
     flagged = flagged.withColumn("status", F.when(F.size("reasons") > 0, "quarantine").otherwise("loaded"))
     path = lake.path("raw", "validated")
     write_parquet(balanced_for_write(flagged, ["status"]), path, partition_by=["status"])
-    quarantine = spark.read.parquet(path).where(F.col("status") == "quarantine").drop("status")
+    quarantine = spark.read.schema(flagged.schema).parquet(path).where(F.col("status") == "quarantine").drop("status")
     return quarantine.select(*RAW_STATISTICS_COLUMNS, "reasons")
 
 
@@ -162,11 +162,14 @@ def statistics_profile(spark: SparkSession, folder: str) -> DataFrame:
     per_value = melted.groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("n"), F.first("empty").alias("empty"), F.first("invalid").alias("invalid")
     )
-    out = per_value.groupBy("column_name").agg(
+    folded = per_value.groupBy("column_name").agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
         F.sum(F.when(F.col("empty"), F.col("n")).otherwise(0)).alias("empties"),
         F.sum(F.when(F.col("invalid"), F.col("n")).otherwise(0)).alias("invalid"),
         F.count("value").alias("distinct_values"),
     )
-    return out.select("column_name", *[F.col(c).cast("bigint") for c in ["rows", "nulls", "empties", "invalid", "distinct_values"]])
+    # Every column gets a row, also when the table has no rows at all.
+    names = raw.sparkSession.createDataFrame([(c,) for c in RAW_STATISTICS_COLUMNS], "column_name string")
+    out = names.join(folded, "column_name", "left")
+    return out.select("column_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["rows", "nulls", "empties", "invalid", "distinct_values"]])

@@ -123,7 +123,14 @@ def change_totals(changes: DataFrame) -> DataFrame:
 def read_trend_counts(spark: SparkSession, results: str) -> DataFrame:
     """The latest version of the counts table: observations and summed views
     of the current rows per (region, category_id)."""
-    stored = spark.read.parquet(results)
+    schema = "region string, category_id bigint, observations bigint, views bigint, with_views bigint, v bigint"
+    try:
+        stored = spark.read.schema(schema).parquet(results)
+    except AnalysisException as err:
+        # No batch has been committed yet: no counts.
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = spark.createDataFrame([], schema)
     latest = stored.where(F.col("v") == stored.select(F.max("v")).scalar())
     return latest.where(F.col("observations") > 0).select(
         "region",
