@@ -170,6 +170,6 @@ def statistics_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.count("value").alias("distinct_values"),
     )
     # Every column gets a row, also when the table has no rows at all.
-    names = raw.sparkSession.createDataFrame([(c,) for c in RAW_STATISTICS_COLUMNS], "column_name string")
+    names = raw.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in RAW_STATISTICS_COLUMNS])).alias("column_name"))
     out = names.join(folded, "column_name", "left")
     return out.select("column_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["rows", "nulls", "empties", "invalid", "distinct_values"]])
