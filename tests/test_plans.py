@@ -88,3 +88,20 @@ def test_cleansing_reads_only_its_region_folders(spark, data_root):
     plan = plan_of(cleanse(raw))
     partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert "region" in partition_filters and "ca" in partition_filters and "gb" in partition_filters and "us" in partition_filters
+
+
+def test_merge_reads_only_touched_partitions(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from trendlake.operators.statistics import typed_observations
+    from trendlake.plans.maintenance import create_current_table, touched_rows
+    from trendlake.plans.pipelines import Lake
+    from trendlake.sources import tables
+
+    lake = Lake.fresh(spark, "t_touched").create(spark)
+    typed = typed_observations(tables.trending_rows(spark, f"{data_root}/sf0.01"))
+    cut = F.lit("2026-02-01 00:00:00").cast("timestamp")
+    stored = create_current_table(spark, typed.where(F.col("landed_at") < cut), f"{lake.db('cleansed')}.cur", lake.path("cleansed", "cur"))
+    plan = plan_of(touched_rows(stored, typed.where(F.col("landed_at") >= cut)))
+    partition_filters = plan.split("PartitionFilters: [", 1)[1].split("\n", 1)[0]
+    assert "dynamicpruning" in partition_filters

@@ -161,6 +161,16 @@ def create_current_table(spark: SparkSession, typed: DataFrame, table: str, path
     return register_table(spark, table, path, schema=current.schema, partition_by=CURRENT_PARTITIONS)
 
 
+def touched_rows(stored: DataFrame, increment: DataFrame) -> DataFrame:
+    """Stored current rows in the (region, month) partitions the increment touches.
+
+    The semi-join on the partition columns lets the planner prune the
+    stored table's folders at run time, so untouched months are never read.
+    """
+    touched = _with_month(increment).select(*CURRENT_PARTITIONS).distinct()
+    return stored.join(touched, CURRENT_PARTITIONS, "left_semi").drop("trending_month")
+
+
 def merge_increment(spark: SparkSession, table: str, path: str, increment: DataFrame, staging: str) -> DataFrame:
     """Upsert typed rows into the stored current-row table by observation key.
 
@@ -169,10 +179,7 @@ def merge_increment(spark: SparkSession, table: str, path: str, increment: DataF
     partitions are staged first so the overwrite never reads its own
     output. Merging the same increment again changes nothing.
     """
-    inc = _with_month(increment)
-    touched = inc.select(*CURRENT_PARTITIONS).distinct()
-    stored = spark.table(table)
-    existing = stored.join(touched, CURRENT_PARTITIONS, "left_semi").drop("trending_month")
+    existing = touched_rows(spark.table(table), increment)
     merged = reduce_to_current(existing.unionByName(increment.select(*existing.columns)), keep_ordering=True)
     staged = _with_month(merged)
     write_parquet(balanced_for_write(staged, CURRENT_PARTITIONS), staging, partition_by=CURRENT_PARTITIONS)
