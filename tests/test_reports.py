@@ -33,3 +33,18 @@ def test_streaks(spark):
     rows = [("v1", "us", 1, d) for d in days] + [("v2", "ca", 1, D(2026, 1, 1))]
     got = sorted(tuple(r) for r in trending_streaks_from(current(spark, rows)).collect())
     assert got == [("v1", "us", 3, D(2026, 1, 1), 3), ("v2", "ca", 1, D(2026, 1, 1), 1)]
+
+
+def test_channel_main_category(spark):
+    from trendlake.plans.reports import channel_dimension_from
+
+    rows = [
+        ("v1", "us", 24, D(2026, 1, 1), "A"),
+        ("v2", "us", 10, D(2026, 1, 2), "A"),
+        ("v3", "ca", None, D(2026, 1, 3), "A"),
+        ("v4", "us", None, D(2026, 1, 1), "B"),
+        ("v5", "us", 7, D(2026, 1, 1), None),
+    ]
+    df = spark.createDataFrame(rows, "video_id string, region string, category_id bigint, trending_date date, channel_title string")
+    got = {r.channel_title: (r.videos, r.rows, r.regions, r.main_category_id) for r in channel_dimension_from(df).collect()}
+    assert got == {"A": (3, 3, ["ca", "us"], 10), "B": (1, 1, ["us"], None)}
