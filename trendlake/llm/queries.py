@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import byte_bpe, token_counts
+from trendlake.llm import byte_bpe, simhash, token_counts
+from trendlake.session import new_run_dir
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
@@ -20,6 +21,13 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written below the shared folder and read back, so that it is made once."""
+    path = f"{new_run_dir(df.sparkSession, job)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def tokenizer_file(name: str) -> str:
     """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ[TOKENIZER_DIR], name)
@@ -52,3 +60,16 @@ def document_token_counts(spark: SparkSession, folder: str, limit: int = 2048) -
     )
     counted = token_counts.count_tokens(docs, tokenizer_file("word_bpe_49k.json"), keep=["doc_id", "n_bytes"])
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def similar_document_groups(docs: DataFrame) -> DataFrame:
+    """Fingerprint and near-duplicate group of each document."""
+    prints = stored(simhash.add_fingerprints(docs, keep=["doc_id"]), "fingerprints")
+    return simhash.near_duplicate_groups(prints)
+
+
+def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with their 64-bit fingerprint in hex and their near-duplicate group."""
+    groups = similar_document_groups(_table(spark, folder, "documents"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.withColumn("fingerprint", digits)
