@@ -11,13 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import byte_bpe, simhash, token_counts
+from trendlake.llm import byte_bpe, decontamination, simhash, token_counts, toxicity
 from trendlake.session import new_run_dir
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -49,13 +49,13 @@ def token_digests(docs: DataFrame, rank_file: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document to byte-level BPE ids and decode them again."""
-    digests = token_digests(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    digests = token_digests(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
     return digests.drop("token_ids")
 
 
 def document_token_counts(spark: SparkSession, folder: str, limit: int = 2048) -> DataFrame:
     """Tokens per document, and whether they exceed a context of ``limit`` tokens."""
-    docs = _table(spark, folder, "documents").withColumn(
+    docs = read_table(spark, folder, "documents").withColumn(
         "n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     )
     counted = token_counts.count_tokens(docs, tokenizer_file("word_bpe_49k.json"), keep=["doc_id", "n_bytes"])
@@ -70,6 +70,36 @@ def similar_document_groups(docs: DataFrame) -> DataFrame:
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with their 64-bit fingerprint in hex and their near-duplicate group."""
-    groups = similar_document_groups(_table(spark, folder, "documents"))
+    groups = similar_document_groups(read_table(spark, folder, "documents"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.withColumn("fingerprint", digits)
+
+
+def toxicity_scores(
+    docs: DataFrame, labels: DataFrame, keep: list[str] | None = None, output: str = "score"
+) -> DataFrame:
+    """Scores by a lexicon learnt from labelled documents outside the held-out quarter."""
+    restorer = toxicity.Restorer(toxicity.letter_triples(docs))
+    taught = labels.where(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) != 2)
+    taught = taught.select("doc_id", F.col("toxic").alias("_toxic"))
+    lexicon = toxicity.fit_lexicon(docs.select("doc_id", "text").join(taught, "doc_id"), restorer, label="_toxic")
+    return toxicity.add_toxicity(docs, restorer, lexicon, output=output, keep=keep)
+
+
+def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """Toxicity score of each document, and whether it reaches the threshold."""
+    docs = read_table(spark, folder, "documents")
+    scored = toxicity_scores(docs, read_table(spark, folder, "labels"), keep=["doc_id"])
+    return scored.select(
+        "doc_id",
+        (F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2).alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold at least half of a benchmark item, and how much of it."""
+    return decontamination.contaminated_pairs(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
