@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 
+#: Batches are worked on in slices of about so many bytes, to bound what a task holds.
+SLICE_BYTES = 4 << 20
+
+
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows of about ``SLICE_BYTES`` on average."""
+    rows = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes))
+    for start in range(0, batch.num_rows, rows):
+        yield batch.slice(start, rows)
+
+
 def add_columns(
     df: DataFrame,
     inputs: list[str],
@@ -33,7 +44,7 @@ def add_columns(
     )
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
+        for batch in (part for rows_in in rows for part in slices(rows_in)):
             columns = batch.columns[: len(kept)]
             columns += compute(*batch.columns[len(kept) :])
             yield pa.RecordBatch.from_arrays(columns, [*kept, *(f.name for f in outputs)])

@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.llm.arrow import slices
+
 _GROUP_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 #: The filter of benchmark seeds has so many bits, 2 MB, whatever the benchmark's size.
@@ -80,7 +82,7 @@ def _seeds(table: DataFrame, key: str, seed_words: int, known: object = None) ->
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = None if known is None else np.unpackbits(np.frombuffer(known.value, dtype=np.uint8), bitorder="little")
-        for batch in rows:
+        for batch in (part for whole in rows for part in slices(whole)):
             row, at, seed, n_words = seed_hashes(batch.column(1), seed_words)
             if bits is not None:
                 passed = np.flatnonzero(bits[seed >> np.uint64(64 - _FILTER_BITS)])
