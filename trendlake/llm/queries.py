@@ -11,7 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import byte_bpe, decontamination, simhash, token_counts, toxicity
+from trendlake.llm import (
+    byte_bpe,
+    decontamination,
+    simhash,
+    token_counts,
+    toxicity,
+    url_filter,
+    vector_search,
+)
 from trendlake.session import new_run_dir
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
@@ -103,3 +111,20 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.contaminated_pairs(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all others."""
+    vectors = read_table(spark, folder, "embeddings")
+    return vector_search.nearest(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+#: Hosts and paths that are decided by hand.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule if any."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    judged = url_filter.judge_urls(pages, URL_RULES, store=lambda df: stored(df, "url-models"))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
