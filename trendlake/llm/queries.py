@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from trendlake.llm import (
     byte_bpe,
     decontamination,
+    html_text,
     simhash,
     token_counts,
     toxicity,
     url_filter,
     vector_search,
 )
+from trendlake.llm import shards as shard_tree
 from trendlake.session import new_run_dir
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
@@ -128,3 +130,30 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     judged = url_filter.judge_urls(pages, URL_RULES, store=lambda df: stored(df, "url-models"))
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
+    """Documents dealt to shards of nearly equal bytes, like ones and equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    facts = read_table(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("content"),
+        F.log2(F.octet_length(text) + 16).alias("length"),
+        (F.octet_length(text) / F.greatest(F.length(text), F.lit(1))).alias("script"),
+    )
+
+    def store(df: DataFrame) -> DataFrame:
+        return stored(df, "shards")
+
+    dealt = shard_tree.split_by_size(store(facts), shards, ["length", "script"], "size", ["content", "doc_id"], store)
+    law, none = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return dealt.select("doc_id", "size", "text_crc32", law, "shard", F.col("slot").cast("long").alias("slot"), none)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    host, _ = url_filter.host_and_path(F.col("url"))
+    return html_text.extract_text(pages, host, store=lambda df: stored(df, "paths"), keep=["page_id", "url"])
