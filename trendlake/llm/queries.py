@@ -20,6 +20,7 @@ from trendlake.llm import (
     toxicity,
     url_filter,
     vector_search,
+    warc,
 )
 from trendlake.llm import shards as shard_tree
 from trendlake.session import new_run_dir
@@ -157,3 +158,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     host, _ = url_filter.host_and_path(F.col("url"))
     return html_text.extract_text(pages, host, store=lambda df: stored(df, "paths"), keep=["page_id", "url"])
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written to WARC archives and read back through their capture index."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    archive = new_run_dir(spark, "archive")
+
+    def store(df: DataFrame) -> DataFrame:
+        return stored(df, "captures")
+
+    index = warc.write_index(warc.write_archives(pages, archive, store), archive, store)
+    return warc.read_captures(pages.select("page_id", "url"), archive, index).drop("payload")
