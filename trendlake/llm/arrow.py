@@ -10,15 +10,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 
-#: Batches are worked on in slices of about so many bytes, to bound what a task holds.
-SLICE_BYTES = 4 << 20
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Rows that Spark hands to Python at once, and about how many bytes are then worked on at once.
+MOST_ROWS, SLICE_BYTES = 1000, 2 << 20
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows of about ``SLICE_BYTES`` on average."""
-    rows = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes))
-    for start in range(0, batch.num_rows, rows):
-        yield batch.slice(start, rows)
+def map_batches(
+    df: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``df.mapInArrow`` for rows with texts: ``compute`` gets small batches.
+
+    The session's limit of rows per Arrow batch is lowered to ``MOST_ROWS`` if
+    it is higher, since both Spark and Python hold whole batches.
+    """
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(_BATCH_ROWS)) <= MOST_ROWS:
+        conf.set(_BATCH_ROWS, str(MOST_ROWS))
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes))
+            for start in range(0, batch.num_rows, rows):
+                yield batch.slice(start, rows)
+
+    return df.mapInArrow(lambda batches: compute(parts(batches)), schema)
 
 
 def add_columns(
@@ -44,12 +59,12 @@ def add_columns(
     )
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for rows_in in rows for part in slices(rows_in)):
+        for batch in rows:
             columns = batch.columns[: len(kept)]
             columns += compute(*batch.columns[len(kept) :])
             yield pa.RecordBatch.from_arrays(columns, [*kept, *(f.name for f in outputs)])
 
-    return source.mapInArrow(batches, StructType([*fields, *outputs]))
+    return map_batches(source, batches, StructType([*fields, *outputs]))
 
 
 def grouped(texts: list[str], chars: int) -> Iterator[list[str]]:

@@ -39,7 +39,7 @@ UNITS = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 _FIRST_CHAR = 0x100
 _TO_CHARS = {b: _FIRST_CHAR + b for b in range(256)}
 _MEMO_UNITS = 200_000
-_GROUP_CHARS = 2_000_000
+_GROUP_CHARS = 500_000
 
 
 def read_ranks(path: str) -> list[bytes]:

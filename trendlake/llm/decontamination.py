@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.arrow import slices
+from trendlake.llm.arrow import map_batches
 
 _GROUP_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -82,7 +82,7 @@ def _seeds(table: DataFrame, key: str, seed_words: int, known: object = None) ->
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = None if known is None else np.unpackbits(np.frombuffer(known.value, dtype=np.uint8), bitorder="little")
-        for batch in (part for whole in rows for part in slices(whole)):
+        for batch in rows:
             row, at, seed, n_words = seed_hashes(batch.column(1), seed_words)
             if bits is not None:
                 passed = np.flatnonzero(bits[seed >> np.uint64(64 - _FILTER_BITS)])
@@ -92,7 +92,7 @@ def _seeds(table: DataFrame, key: str, seed_words: int, known: object = None) ->
 
     kind = table.schema[key].dataType.simpleString()
     source = table.select(F.col(key).alias("key"), "text")
-    return source.mapInArrow(batches, f"key {kind}, at long, seed long, n_words long")
+    return map_batches(source, batches, f"key {kind}, at long, seed long, n_words long")
 
 
 def tile(text_at: list[int], item_at: list[int], seed_words: int) -> tuple[int, int]:

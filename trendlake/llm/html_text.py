@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 
-from trendlake.llm.arrow import add_columns, slices
+from trendlake.llm.arrow import add_columns, map_batches
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.DOTALL
@@ -147,13 +147,13 @@ def extract_text(
     """
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in batches:
             paths = [best_container(blocks(p.as_py() or "")) for p in batch.column(1)]
             chosen = pa.array([None if p is None else " ".join(p) for p in paths], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column(0), chosen], ["_host", "_path"])
 
     hosts = F.coalesce(host, F.lit(""))
-    chosen = pages.select(hosts.alias("_host"), F.col(page)).mapInArrow(votes, "_host string, _path string")
+    chosen = map_batches(pages.select(hosts.alias("_host"), F.col(page)), votes, "_host string, _path string")
     counts = chosen.dropna().groupBy("_host", "_path").count()
     winners = store(counts.groupBy("_host").agg(F.max_by("_path", F.struct("count", "_path")).alias("_path")))
 

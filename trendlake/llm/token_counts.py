@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField
 from trendlake.llm.arrow import add_columns, grouped
 
 _MEMO_PIECES = 200_000
-_GROUP_CHARS = 2_000_000
+_GROUP_CHARS = 500_000
 #: White space that bytes.split() knows too.
 _SPACE = re.compile(r"[\t-\r ]")
 

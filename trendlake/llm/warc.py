@@ -24,7 +24,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.arrow import slices
+from trendlake.llm.arrow import map_batches
 
 _ARCHIVE_BYTES = 256 << 20
 _BLOCK_LINES = 1000
@@ -107,7 +107,7 @@ def write_archives(pages: DataFrame, folder: str, store, least_bytes: int = 1000
         files, path = _files(folder)
         files.create_dir(path)
         out, name = None, ""
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in batches:
             entries = []
             for page_id, url, page, digest, refers, n_bytes, key in zip(*map(pa.Array.to_pylist, batch), strict=True):
                 if out is None or out.tell() >= _ARCHIVE_BYTES:
@@ -123,7 +123,7 @@ def write_archives(pages: DataFrame, folder: str, store, least_bytes: int = 1000
         if out:
             out.close()
 
-    return store(rows.mapInArrow(write, "key string, file string, offset long, length long"))
+    return store(map_batches(rows, write, "key string, file string, offset long, length long"))
 
 
 def write_index(entries: DataFrame, folder: str, store) -> DataFrame:
