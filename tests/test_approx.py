@@ -71,3 +71,13 @@ def test_top_tags_bounds(spark, data_root, dataset):
             assert (region, tag) not in got
     for k, c in got.items():
         assert abs(c - counts[k]) <= 0.005 * totals[k[0]]
+
+
+def test_distinct_sketch_is_nearly_exact_for_small_groups(spark):
+    from pyspark.sql import functions as F
+
+    from trendlake.plans.approx import DISTINCT_LOG_BUCKETS
+
+    rows = spark.range(2000 * 85).select((F.col("id") % 2000).alias("g"), F.col("id").cast("string").alias("v"))
+    counts = rows.groupBy("g").agg(F.hll_sketch_estimate(F.hll_sketch_agg("v", DISTINCT_LOG_BUCKETS)).alias("n"))
+    assert counts.where("abs(n - 85) > 1").count() == 0

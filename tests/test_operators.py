@@ -37,13 +37,13 @@ def test_unnest_drops_envelope_and_empty_arrays(spark):
 
 def test_apply_mapping(spark):
     df = spark.createDataFrame([("1", "x", "True", "zz")], "a string, b string, c string, unused string")
-    out = apply_mapping(df, [("c", "boolean", "flag", "boolean"), ("a", "long", "n", "bigint"), ("b", "long", "m", "bigint")])
+    out = apply_mapping(df, [("c", "flag", "boolean"), ("a", "n", "bigint"), ("b", "m", "bigint")])
     assert out.columns == ["flag", "n", "m"]
     assert tuple(out.first()) == (True, 1, None)
     with pytest.raises(ValueError, match="not found"):
-        apply_mapping(df, [("missing", "string", "x", "string")])
+        apply_mapping(df, [("missing", "x", "string")])
     with pytest.raises(Exception, match="cannot read b as bigint"):
-        apply_mapping(df, [("b", "long", "m", "bigint")], strict=True).collect()
+        apply_mapping(df, [("b", "m", "bigint")], strict=True).collect()
 
 
 def test_join_equi_semantics(spark):

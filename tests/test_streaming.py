@@ -157,3 +157,22 @@ def test_current_rows_stream_equals_batch(spark, data_root, scratch):
     got = sorted((tuple(r) for r in spark.table(table).select(*CURRENT_COLUMNS).collect()), key=repr)
     want = sorted((tuple(r) for r in current_rows(raw).select(*CURRENT_COLUMNS).collect()), key=repr)
     assert got == want
+
+
+def test_old_files_are_taken_and_known_ones_are_not_taken_again(spark, tmp_path):
+    import os
+    import time
+
+    from trendlake.streaming.notices import NOTICE_SCHEMA, notice_stream
+    from trendlake.streaming.runs import run_available
+
+    def land(notice_id: int, days_old: int) -> None:
+        before = set((tmp_path / "in").glob("*.parquet"))
+        spark.createDataFrame([(notice_id, None, "{}")], NOTICE_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        for path in set((tmp_path / "in").glob("*.parquet")) - before:
+            os.utime(path, (time.time() - days_old * 86400,) * 2)
+
+    for notice_id, days_old in ((1, 30), (2, 0), (3, 20)):
+        land(notice_id, days_old)
+        run_available(notice_stream(spark, str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "log"))
+    assert sorted(r.notice_id for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [1, 2, 3]

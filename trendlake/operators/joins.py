@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has no more than ``max_rows`` rows.
 
-    Reads at most ``max_rows + 1`` rows from each partition, so the check
-    stays cheap even when the answer is no.
+    Rows are counted per partition, so none of them leaves its task.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def join_equi(

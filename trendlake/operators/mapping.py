@@ -10,8 +10,8 @@ from pyspark.sql.types import StringType
 
 from trendlake.functions.rules import bool_rule, int_rule
 
-# A mapping is (source column, source type, target column, target type).
-Mapping = tuple[str, str, str, str]
+# A mapping is (source column, target column, target type).
+Mapping = tuple[str, str, str]
 
 _INTEGER_TYPES = {"bigint", "long", "int", "integer", "smallint", "tinyint"}
 
@@ -43,7 +43,7 @@ def apply_mapping(df: DataFrame, mappings: Iterable[Mapping], strict: bool = Fal
     if missing:
         raise ValueError(f"mapping sources not found: {missing}")
     out = []
-    for source, _source_type, target, target_type in mappings:
+    for source, target, target_type in mappings:
         typed = _convert(df, source, target_type.lower())
         if strict:
             typed = F.when(

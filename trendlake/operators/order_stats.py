@@ -27,36 +27,14 @@ def _digit(u: F.Column, level: int) -> F.Column:
     return F.shiftrightunsigned(u, shift).bitwiseAND(F.lit(_DIGIT_MASK))
 
 
-# Largest group whose values one task may hold for Spark's own median.
-IN_MEMORY_MAX_ROWS = 1_000_000
-
-
 def exact_median(
-    df: DataFrame,
-    group_cols: list[str],
-    value: str,
-    out: str = "median",
-    in_memory_max_rows: int = IN_MEMORY_MAX_ROWS,
-    broadcast_max_rows: int = 1_000_000,
+    df: DataFrame, group_cols: list[str], value: str, out: str = "median", broadcast_max_rows: int = 1_000_000
 ) -> DataFrame:
     """Exact median of integer ``value`` per group, ignoring nulls.
 
     The mean of the two middle values when a group's count is even; groups
-    with no values are absent. The largest group is measured first: when
-    it holds at most ``in_memory_max_rows`` values, Spark's ``median``
-    (which keeps a group's values in one task) is used; otherwise the
-    radix select below.
-    """
-    g = list(group_cols)
-    present = df.where(F.col(value).isNotNull())
-    largest = present.groupBy(*g).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    if largest <= in_memory_max_rows:
-        return present.groupBy(*g).agg(F.median(F.col(value)).alias(out))
-    return radix_median(present, g, value, out, broadcast_max_rows)
-
-
-def radix_median(df: DataFrame, group_cols: list[str], value: str, out: str = "median", broadcast_max_rows: int = 1_000_000) -> DataFrame:
-    """Exact median per group by radix select, in bounded memory per task.
+    with no values are absent. A null in a group column is a group key like
+    any other.
 
     The values are checkpointed once, to the
     folder set by ``spark.checkpoint.dir``, so the four levels read them
@@ -64,10 +42,11 @@ def radix_median(df: DataFrame, group_cols: list[str], value: str, out: str = "m
     counted, combined map-side, before anything meets the target table,
     so a hot group never lands whole in one task.
     """
-    g = list(group_cols)
+    # One struct as key: structs with nulls in the same places are equal in joins.
+    g = ["_group"]
     # Flipping the sign bit makes signed order equal unsigned order.
     vals = df.where(F.col(value).isNotNull()).select(
-        *g, F.col(value).cast("long").bitwiseXOR(F.lit(-(2**63))).alias("_u")
+        F.struct(*group_cols).alias("_group"), F.col(value).cast("long").bitwiseXOR(F.lit(-(2**63))).alias("_u")
     )
     vals = vals.checkpoint(eager=True)
     counts = vals.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
@@ -99,4 +78,5 @@ def radix_median(df: DataFrame, group_cols: list[str], value: str, out: str = "m
             (F.shiftleft(F.col("_p"), _DIGIT_BITS).bitwiseOR(F.col("_d"))).alias("_prefix"),
         )
     picked = targets.select(*g, F.col("_prefix").bitwiseXOR(F.lit(-(2**63))).alias("_v"))
-    return picked.groupBy(*g).agg(F.avg(F.col("_v").cast("double")).alias(out))
+    medians = picked.groupBy(*g).agg(F.avg(F.col("_v").cast("double")).alias(out))
+    return medians.select(*(F.col("_group")[c].alias(c) for c in group_cols), out)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendlake.plans import reports
 from trendlake.plans.pipelines import Lake
 from trendlake.sinks.catalog import register_table
-from trendlake.sinks.files import write_compacted_parquet
+from trendlake.sinks.files import write_parquet
 
 # Reports computed from current rows alone, by table name.
 CURRENT_ROW_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -54,6 +54,6 @@ def publish_reports(spark: SparkSession, lake: Lake, current: DataFrame, names:
     for name in names or list(CURRENT_ROW_REPORTS):
         report = CURRENT_ROW_REPORTS[name](current)
         path = lake.path("analytics", name)
-        write_compacted_parquet(report, path)
+        write_parquet(report.hint("rebalance"), path)
         out[name] = register_table(spark, f"{lake.db('analytics')}.{name}", path, schema=report.schema)
     return out

@@ -160,17 +160,18 @@ def trend_metrics(analytics: DataFrame, dims: list[str] | None = None) -> DataFr
     """Trending metrics per group of the analytics rows.
 
     rows: row count; videos: distinct non-null video_id; views, likes,
-    dislikes, comment_count: sums of non-null values. Rows are snapshots
+    dislikes, comment_count: sums of non-null values, null if a sum
+    exceeds 64 bits. Rows are snapshots
     per video, day and region, so the sums add snapshots.
     """
     dims = dims or ["region", "snippet_title"]
     return analytics.groupBy(*dims).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("video_id").alias("videos"),
-        F.sum("views").alias("views"),
-        F.sum("likes").alias("likes"),
-        F.sum("dislikes").alias("dislikes"),
-        F.sum("comment_count").alias("comment_count"),
+        F.try_sum("views").alias("views"),
+        F.try_sum("likes").alias("likes"),
+        F.try_sum("dislikes").alias("dislikes"),
+        F.try_sum("comment_count").alias("comment_count"),
     )
 
 
@@ -178,7 +179,7 @@ def run_report(spark: SparkSession, lake: Lake) -> DataFrame:
     """Write the dashboard table of metrics by region and category title."""
     report = trend_metrics(spark.table(lake.analytics_table))
     path = lake.path("analytics", "trend_report")
-    write_compacted_parquet(report, path)
+    write_parquet(report.hint("rebalance"), path)
     return register_table(spark, lake.report_table, path, schema=report.schema)
 
 
@@ -198,12 +199,10 @@ def categories_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
 def statistics_cleanse(spark: SparkSession, folder: str) -> DataFrame:
     """Typed statistics of ca, gb and us, stored by region.
 
-    The landed rows are laid out as a region-partitioned raw table first,
-    so the cleansing reads only the ca, gb and us folders.
+    The region filter reaches the scan, so other regions' rows are skipped.
     """
     lake = Lake.fresh(spark, "cleanse").create(spark)
-    raw = land_raw_statistics(spark, tables.trending_rows(spark, folder), lake)
-    return _ordered(run_cleansing(spark, raw, lake), CLEANSED_COLUMNS)
+    return _ordered(run_cleansing(spark, tables.trending_rows(spark, folder), lake), CLEANSED_COLUMNS)
 
 
 def _published(spark: SparkSession, folder: str, unique: bool) -> DataFrame:
@@ -241,7 +240,7 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_lake(spark: SparkSession, lake: Lake, folder: str) -> DataFrame:
     """Run the four jobs in order over ``lake`` and return the report table."""
     run_categories(spark, tables.category_docs(spark, folder), lake)
-    run_cleansing(spark, tables.trending_rows(spark, folder), lake)
+    run_cleansing(spark, tables.trending_rows(spark, folder), lake, mode="overwrite")
     run_analytics(spark, lake, unique=True)
     return run_report(spark, lake)
 

@@ -27,7 +27,7 @@ def _current(spark: SparkSession, folder: str, text_columns: tuple[str, ...] = (
 
 
 def _sums(*cols: str) -> list:
-    return [F.sum(c).alias(c) for c in cols]
+    return [F.try_sum(c).alias(c) for c in cols]
 
 
 def dedupe_statistics(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,7 +312,7 @@ def daily_view_growth_from(current: DataFrame) -> DataFrame:
         "trending_date",
         "views",
         F.lag("trending_date").over(w).alias("prev_trending_date"),
-        (F.col("views") - F.lag("views").over(w)).alias("view_gain"),
+        F.try_subtract(F.col("views"), F.lag("views").over(w)).alias("view_gain"),
     )
 
 
@@ -435,7 +435,7 @@ def category_rank(snapshot: DataFrame) -> DataFrame:
     per = (
         snapshot.where(F.col("category_id").isNotNull() & F.col("views").isNotNull())
         .groupBy("region", "category_id")
-        .agg(F.count(F.lit(1)).alias("videos"), F.sum("views").alias("total_views"))
+        .agg(F.count(F.lit(1)).alias("videos"), F.try_sum("views").alias("total_views"))
     )
     # One row per category of a region reaches the window.
     w = Window.partitionBy("region").orderBy(F.col("total_views").desc())
@@ -459,14 +459,14 @@ def region_overlap(current: DataFrame) -> DataFrame:
     per_set = sets.groupBy("rs").agg(F.count(F.lit(1)).alias("n"))
     pairs = (
         per_set.select(F.posexplode("rs").alias("i", "a"), "rs", "n")
-        .select("a", F.explode(F.slice("rs", F.col("i") + 2, F.lit(1_000_000))).alias("b"), "n")
+        .select("a", F.explode(F.slice("rs", F.col("i") + 2, F.size("rs"))).alias("b"), "n")
         .groupBy(F.col("a").alias("region_a"), F.col("b").alias("region_b"))
         .agg(F.sum("n").alias("shared_videos"))
     )
     # One row: the regions present, from at most one set per region combination.
     present = per_set.agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("rs")))).alias("all"))
     all_pairs = present.select(F.posexplode("all").alias("i", "region_a"), "all").select(
-        "region_a", F.explode(F.slice("all", F.col("i") + 2, F.lit(1_000_000))).alias("region_b")
+        "region_a", F.explode(F.slice("all", F.col("i") + 2, F.size("all"))).alias("region_b")
     )
     return all_pairs.join(pairs, ["region_a", "region_b"], "left").select(
         "region_a", "region_b", F.coalesce("shared_videos", F.lit(0)).cast("bigint").alias("shared_videos")

@@ -54,7 +54,10 @@ def register_table(
         + (f"OPTIONS ({opts}) " if opts else "")
         + f"PARTITIONED BY ({parts}) LOCATION '{path}'"
     )
-    discover_partitions(spark, table)
+    if partition_by:
+        discover_partitions(spark, table)
+    else:
+        spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
@@ -107,5 +110,8 @@ def publish_table(
     write_parquet(df, path, mode=mode, partition_by=partition_by)
     if not exists or mode == "overwrite":
         return register_table(spark, table, path, schema=df.schema, partition_by=partition_by)
-    discover_partitions(spark, table)
+    if partition_by:
+        discover_partitions(spark, table)
+    else:
+        spark.catalog.refreshTable(table)
     return spark.table(table)

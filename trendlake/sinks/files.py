@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Write modes: append, overwrite (replace everything under the path) and
@@ -54,26 +56,34 @@ def balanced_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by)
 
 
+def _file_count(max_records: int) -> Column:
+    """Files for the counted rows: one up to the cap, else with room for uneven groups."""
+    rows = F.count(F.lit(1))
+    filled = max(1, max_records - 5 * math.isqrt(max_records))
+    return F.when(rows <= max_records, F.lit(1).cast("long")).otherwise(F.ceil(rows / F.lit(filled)))
+
+
 def compacted_for_write(df: DataFrame, partition_by: list[str], max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE) -> DataFrame:
     """Arrange rows so each output folder gets as few files as the cap allows.
 
-    Rows are counted per folder first; a folder with ``n`` rows is split
-    into ``ceil(n / cap)`` groups by a hash of the whole row, and each group
-    goes to one writer task. A small folder becomes one file, while a large
+    Rows are counted per folder first; a folder over the cap is split into
+    groups by a hash of the whole row, and each group goes to one writer
+    task. Groups are sized a little below the cap, since a hash fills them
+    unevenly and a group over the cap would leave a scrap of a file. A small folder becomes one file, while a large
     folder is written by several tasks in parallel. The hash is
     deterministic, so a retried task rebuilds the same file.
     """
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
     if not partition_by:
         # One folder: the file count is a scalar subquery over the row count.
-        files = df.select(F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(max_records_per_file)))).scalar()
+        files = df.select(_file_count(max_records_per_file)).scalar()
         return df.repartition(F.pmod(row_hash, files))
     keys = [f"_key{i}" for i in range(len(partition_by))]
     counts = df.groupBy(*[F.col(c).alias(k) for c, k in zip(partition_by, keys)]).agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(max_records_per_file))).alias("_files")
+        _file_count(max_records_per_file).alias("_files")
     )
     cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(partition_by, keys)]
-    keyed = df.join(counts, cond, "inner").drop(*keys)
+    keyed = df.join(F.broadcast(counts), cond, "inner").drop(*keys)
     grouped = keyed.withColumn("_file", F.pmod(row_hash, F.col("_files")))
     return grouped.repartition(*[F.col(c) for c in partition_by], F.col("_file")).drop("_files", "_file")
 

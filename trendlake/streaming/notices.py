@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.operators.notices import resolve_records
-from trendlake.streaming.runs import run_available
+from trendlake.streaming.runs import MAX_FILE_AGE, run_available
 from trendlake.streaming.state import first_per_key
 
 NOTICE_SCHEMA = "notice_id bigint, received_at timestamp, payload string"
@@ -19,7 +19,7 @@ _OUT_SCHEMA = (
 
 def notice_stream(spark: SparkSession, landing_root: str) -> DataFrame:
     """New notifications, stored as Parquet batches under ``landing_root``."""
-    return spark.readStream.schema(NOTICE_SCHEMA).parquet(landing_root)
+    return spark.readStream.schema(NOTICE_SCHEMA).option("maxFileAge", MAX_FILE_AGE).parquet(landing_root)
 
 
 def first_records(records: DataFrame) -> DataFrame:

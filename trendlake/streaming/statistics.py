@@ -10,7 +10,7 @@ from trendlake.operators.statistics import CLEANSE_REGIONS, OBSERVATION_KEY, TIE
 from trendlake.sinks.files import write_parquet
 from trendlake.sources.landing import CSV_READ_OPTIONS, RAW_TREE_SCHEMA
 from trendlake.sources.tables import CSV_COLUMNS
-from trendlake.streaming.runs import run_available
+from trendlake.streaming.runs import MAX_FILE_AGE, run_available
 from trendlake.streaming.state import current_row_changes
 
 # Declared schema of landed statistics rows: 16 text columns, then the
@@ -25,7 +25,7 @@ def csv_tree_stream(spark: SparkSession, root: str, regions: tuple[str, ...] | N
     pattern; partition discovery still names the region column.
     """
     pattern = root if regions is None else f"{root.rstrip('/')}/region={{{','.join(regions)}}}/"
-    reader = spark.readStream.schema(RAW_TREE_SCHEMA).options(**CSV_READ_OPTIONS).option("basePath", root)
+    reader = spark.readStream.schema(RAW_TREE_SCHEMA).options(**CSV_READ_OPTIONS).options(basePath=root, maxFileAge=MAX_FILE_AGE)
     return reader.csv(pattern)
 
 
@@ -35,7 +35,7 @@ def raw_rows_stream(spark: SparkSession, landing_root: str, regions: tuple[str,
     With ``regions`` the landing folder is read as ``region=<cc>/``
     folders and only the named ones are listed.
     """
-    reader = spark.readStream.schema(RAW_ROWS_SCHEMA)
+    reader = spark.readStream.schema(RAW_ROWS_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if regions is None:
         return reader.parquet(landing_root)
     pattern = f"{landing_root.rstrip('/')}/region={{{','.join(regions)}}}/"
