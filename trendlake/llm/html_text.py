@@ -117,7 +117,7 @@ def best_container(found: list[Block]) -> tuple[str, ...] | None:
     for block in found:
         if not block.furniture:
             worth = max(0, len(block.text) - 2 * block.linked)
-            for up in range(min(3, len(block.path))):
+            for up in range(max(1, min(3, len(block.path)))):
                 scores[block.path[: len(block.path) - up]] += worth / 2**up
     return max(scores, key=lambda p: (scores[p], len(p), p), default=None)
 

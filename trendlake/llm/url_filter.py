@@ -90,8 +90,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", store=
 
     The verdict is the rule's, or else that of the character models, which
     learn from all pages under rules; a fifth of these, by a hash of the URL,
-    calibrates the threshold instead. The threshold is where the two classes'
-    error rates add up to least. Without labels of both kinds every other URL
+    calibrates the threshold instead. The threshold lies where the two classes'
+    error rates add up to least, midway between the scores next to it. Without labels of both kinds every other URL
     is allowed. A null URL has an empty host and path. Repeated rows stay and
     get equal verdicts. Columns called host, path, rule or verdict are
     replaced.
@@ -126,8 +126,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", store=
     whole = Window.partitionBy()
     below_a, below_r = (F.coalesce(F.sum(x).over(up_to), F.lit(0)) for x in "ar")
     wrong = F.try_divide(below_a, F.sum("a").over(whole)) - F.try_divide(below_r, F.sum("r").over(whole))
-    found = bins.select("bin", wrong.alias("wrong")).dropna().orderBy("wrong", "bin").first()
-    threshold = float("-inf") if found is None else found["bin"] - 0.005
+    middle = (F.col("bin") + F.coalesce(F.lag("bin").over(Window.orderBy("bin")), F.col("bin"))) / 2
+    found = bins.select(middle.alias("at"), wrong.alias("wrong")).dropna().orderBy("wrong", "at").first()
+    threshold = float("-inf") if found is None else found["at"]
     other = F.when(F.col("_score") >= threshold, "allow").otherwise("block")
     return scored(rows).select(
         *(F.col(f"_page.`{c}`").alias(c) for c in ruled.columns if c != "ruled"),
