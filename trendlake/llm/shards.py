@@ -49,7 +49,11 @@ def split_by_size(df: DataFrame, shards: int, dimensions: list[str], size: str,
     most = shards
     while most > 1:
         # Per node, of which there are no more than shards: its size and widest dimension.
-        spread = F.greatest(*(F.struct(F.expr(f"(max(`{d}`) - min(`{d}`)) / {float(widths[d] or 1)}").alias("width"), F.lit(i).alias("at")) for i, d in enumerate(dimensions))) if len(dimensions) > 1 else F.struct(F.lit(0.0).alias("width"), F.lit(0).alias("at"))
+        spreads = [
+            F.struct(F.expr(f"(max(`{d}`) - min(`{d}`)) / {float(widths[d] or 1)}").alias("width"), F.lit(i).alias("at"))
+            for i, d in enumerate(dimensions)
+        ]
+        spread = F.greatest(*spreads) if len(spreads) > 1 else spreads[0]
         nodes = rows.groupBy("shard").agg(F.sum(size).alias("_bytes"), spread["at"].alias("_widest"))
         values = F.array(*(F.coalesce(F.col(f"`{d}`").cast("double"), F.lit(0.0)) for d in dimensions))
         placed = rows.join(F.broadcast(nodes), "shard").withColumn("_value", F.element_at(values, F.col("_widest") + 1))
