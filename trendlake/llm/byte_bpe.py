@@ -19,6 +19,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -93,10 +94,9 @@ def _chars(data: bytes) -> str:
 
 
 class ByteBpe:
-    """Encodes texts to ranks and back; keeps the ids of frequent units."""
+    """Encodes texts to ranks; keeps the ids of frequent units."""
 
     def __init__(self, tokens: tuple[bytes, ...]):
-        self.tokens = tokens
         self.pattern = regex.compile(PATTERN)
         self.model = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(list(tokens)))
         alone = self.model.encode([_chars(t) for t in tokens], num_threads=1)
@@ -126,10 +126,6 @@ class ByteBpe:
         gc.enable()
         return out
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes that the ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 @lru_cache(maxsize=2)
 def codec(tokens: tuple[bytes, ...]) -> ByteBpe:
@@ -173,14 +169,16 @@ def decode_tokens(
     """``docs`` with the bytes that each array of token ids stands for.
 
     Ids need not end on a character's border, so the result is binary. A null
-    array gives null, an empty one no bytes; an id outside the vocabulary is
-    an error.
+    array gives null, an empty one or one of nulls no bytes; an id outside the
+    vocabulary is an error.
     """
-    tokens = tuple(read_ranks(rank_file))
+    tokens = pa.array(read_ranks(rank_file), pa.binary())
 
     def compute(arrays: pa.Array) -> list[pa.Array]:
-        rows = (a.as_py() if a.is_valid else None for a in arrays)
-        decode = codec(tokens).decode
-        return [pa.array([None if r is None else decode(r) for r in rows], pa.binary())]
+        borders = np.zeros(len(arrays) + 1, dtype=np.int32)
+        np.cumsum(arrays.value_lengths().fill_null(0), out=borders[1:])
+        parts = tokens.take(arrays.flatten()).fill_null(b"")
+        rows = pa.ListArray.from_arrays(pa.array(borders), parts, mask=arrays.is_null())
+        return [pc.binary_join(rows, b"")]
 
     return add_columns(docs, [ids], [StructField(output, BinaryType())], compute, keep)
