@@ -1,6 +1,7 @@
 import datetime as dt
 
-from trendlake.plans.quality import duplicate_rows, rejection_reasons
+from trendlake.plans.pipelines import Lake
+from trendlake.plans.quality import duplicate_rows, load_valid_rows, rejection_reasons
 from trendlake.sources.tables import RAW_STATISTICS_COLUMNS
 
 SCHEMA = ", ".join(f"{c} string" for c in RAW_STATISTICS_COLUMNS[:-1]) + ", landed_at timestamp"
@@ -40,6 +41,15 @@ def test_rejection_reasons(spark):
     assert got == [
         ["bad_trending_date", "missing_video_id"],
         ["bad_count", "bad_flag", "bad_publish_time"],
-        [],
+        ["bad_flag", "bad_publish_time"],
         ["bad_category_id"],
     ]
+
+
+def test_valid_rows_are_loaded_and_the_others_quarantined(spark):
+    lake = Lake.fresh(spark, "t_quarantine").create(spark)
+    good = row(video_id="v1", trending_date="2026-01-01", views="7", region="us", source_file="f", landed_at=T)
+    bad = row(video_id="v2", trending_date="2026-01-01", views="many", region="us", source_file="f", landed_at=T)
+    load_valid_rows(spark, spark.createDataFrame([good, bad], SCHEMA), lake)
+    assert [(r.video_id, r.views, r.reasons) for r in spark.table(lake.quarantine_table).collect()] == [("v2", "many", ["bad_count"])]
+    assert [(r.video_id, r.views) for r in spark.table(lake.statistics_table).collect()] == [("v1", 7)]

@@ -176,3 +176,23 @@ def test_old_files_are_taken_and_known_ones_are_not_taken_again(spark, tmp_path)
         land(notice_id, days_old)
         run_available(notice_stream(spark, str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "log"))
     assert sorted(r.notice_id for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [1, 2, 3]
+
+
+def test_landed_files_reach_the_analytics_table(spark):
+    import datetime as dt
+
+    from trendlake.operators.categories import CATEGORY_COLUMNS
+    from trendlake.plans.pipelines import Lake, run_analytics, run_incremental_cleansing
+    from trendlake.sinks.catalog import register_table
+
+    lake = Lake.fresh(spark, "t_landed").create(spark)
+    spark.range(24, 25).select(*[F.col("id") if c == "id" else F.lit("x").alias(c) for c in CATEGORY_COLUMNS]).write.parquet(lake.path("cleansed", "categories"))
+    register_table(spark, lake.categories_table, lake.path("cleansed", "categories"))
+    land, seen = lake.path("raw", "landing"), []
+    for video in ("v1", "v2"):
+        new = dict(video_id=video, region="us", category_id="24", source_file=video, landed_at=dt.datetime(2026, 1, 1))
+        _raw_rows(spark, [new]).write.mode("append").partitionBy("region").parquet(land)
+        seen.append(video)
+        for _ in range(2):
+            run_incremental_cleansing(spark, raw_rows_stream(spark, land, ("ca", "gb", "us")), lake)
+        assert sorted(r.video_id for r in run_analytics(spark, lake).collect()) == seen

@@ -22,7 +22,6 @@ from trendlake.plans.pipelines import (
     CATEGORY_BROADCAST_MAX_ROWS,
     Lake,
     analytics_rows,
-    land_raw_statistics,
     run_categories,
     run_cleansing,
 )
@@ -95,7 +94,7 @@ def discover_partitions(spark: SparkSession, folder: str, late_region: str = "us
 def overwrite_region_partitions(spark: SparkSession, folder: str, region: str = "us") -> DataFrame:
     """Rebuild one region of the cleansed statistics, leaving the others' files as they are."""
     lake = Lake.fresh(spark, "overwrite").create(spark)
-    raw = land_raw_statistics(spark, tables.trending_rows(spark, folder), lake)
+    raw = tables.trending_rows(spark, folder)
     run_cleansing(spark, raw, lake)
     return run_cleansing(spark, raw, lake, regions=(region,), mode="overwrite_partitions").select(*CLEANSED_COLUMNS)
 
@@ -104,7 +103,8 @@ def compact_table(spark: SparkSession, table: str, new_path: str, partition_by:
     """Rewrite a table into as few files per folder as the row cap allows.
 
     The compacted copy goes to a new folder and the catalog entry is then
-    switched to it, so readers see either the old files or the new ones.
+    made anew for it. Readers never see a mix of old and new files, but for a
+    moment they may find no table.
     """
     df = spark.table(table)
     write_compacted_parquet(df, new_path, partition_by, max_records_per_file=max_records_per_file)

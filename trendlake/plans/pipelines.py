@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from trendlake.operators.categories import CATEGORY_COLUMNS, categories, unique_categories, unreadable_documents
 from trendlake.functions.rules import int_rule
 from trendlake.operators.joins import has_at_most, join_equi
-from trendlake.operators.statistics import CLEANSE_REGIONS, CLEANSED_COLUMNS, cleanse
+from trendlake.operators.statistics import CLEANSE_REGIONS, CLEANSED_COLUMNS, CLEANSED_SCHEMA, cleanse
 from trendlake.session import new_run_dir, run_id
 from trendlake.sinks.catalog import ensure_database, publish_table, register_table
 from trendlake.sinks.files import DEFAULT_MAX_RECORDS_PER_FILE, balanced_for_write, write_compacted_parquet, write_parquet
 from trendlake.sources import tables
+from trendlake.streaming.statistics import start_incremental_cleanse
 
 ANALYTICS_COLUMNS = CLEANSED_COLUMNS + CATEGORY_COLUMNS
 ANALYTICS_PARTITIONS = ["region", "category_id"]
@@ -65,6 +66,10 @@ class Lake:
     def raw_statistics_table(self) -> str:
         return f"{self.db('raw')}.statistics_rows"
 
+    @property
+    def quarantine_table(self) -> str:
+        return f"{self.db('raw')}.quarantined_rows"
+
     @property
     def categories_table(self) -> str:
         return f"{self.db('cleansed')}.categories"
@@ -125,6 +130,22 @@ def run_cleansing(
     return register_table(spark, lake.statistics_table, path, schema=typed.schema, partition_by=["region"])
 
 
+def run_incremental_cleansing(
+    spark: SparkSession, raw: DataFrame, lake: Lake, regions: tuple[str, ...] = CLEANSE_REGIONS
+) -> DataFrame:
+    """Cleanse what landed since the last run and publish from all of it.
+
+    ``raw`` is a stream of landed rows. The statistics table then reads the
+    stream's own folder, where a log lists the files of finished batches, so
+    ``run_analytics`` sees every landed file once. ``run_cleansing`` turns the
+    table back to the batch job's folder.
+    """
+    path = lake.path("cleansed", "landed_statistics")
+    start_incremental_cleanse(spark, raw, path, lake.path("cleansed", "_landed_statistics_checkpoint"), regions)
+    # Folders come from the stream's log, so the catalog has no partitions to list.
+    return register_table(spark, lake.statistics_table, path, schema=CLEANSED_SCHEMA)
+
+
 def analytics_rows(stats: DataFrame, cats: DataFrame, unique: bool = False) -> DataFrame:
     """Statistics joined to categories on ``category_id = id`` (inner).
 

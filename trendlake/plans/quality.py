@@ -15,12 +15,14 @@ from trendlake.functions.rules import (
     trim_ws,
     utc_date,
 )
-from trendlake.plans.pipelines import Lake
+from trendlake.plans.pipelines import Lake, run_cleansing
+from trendlake.sinks.catalog import register_table
 from trendlake.sinks.files import write_parquet
 from trendlake.sources import tables
 from trendlake.sources.tables import RAW_STATISTICS_COLUMNS
 
 _COUNTS = ["views", "likes", "dislikes", "comment_count"]
+_LONG_TEXTS = ["title", "tags", "description"]
 _FLAGS = ["comments_disabled", "ratings_disabled", "video_error_or_removed"]
 
 
@@ -32,9 +34,9 @@ def rejection_reasons() -> Column:
     """Sorted distinct reason codes why a raw row is unfit to load; empty when fit.
 
     missing_video_id: trimmed video_id null or empty. bad_trending_date:
-    not a valid day. bad_publish_time: given but in neither layout.
-    bad_category_id: given but not an integer. bad_count: a count given but
-    not an integer, or negative. bad_flag: a flag given but not a boolean.
+    not a valid day. bad_publish_time: not null but in neither layout.
+    bad_category_id: filled but not an integer. bad_count: a count filled but
+    not an integer, or negative. bad_flag: a flag not null but not a boolean.
     """
     vid = trim_ws("video_id")
     bad_count = F.lit(False)
@@ -42,12 +44,12 @@ def rejection_reasons() -> Column:
         bad_count = bad_count | (_filled(c) & (int_rule(c).isNull() | (int_rule(c) < 0)))
     bad_flag = F.lit(False)
     for c in _FLAGS:
-        bad_flag = bad_flag | (_filled(c) & bool_rule(c).isNull())
+        bad_flag = bad_flag | (F.col(c).isNotNull() & bool_rule(c).isNull())
     checks = [
         ("bad_category_id", _filled("category_id") & int_rule("category_id").isNull()),
         ("bad_count", bad_count),
         ("bad_flag", bad_flag),
-        ("bad_publish_time", _filled("publish_time") & timestamp_rule("publish_time").isNull()),
+        ("bad_publish_time", F.col("publish_time").isNotNull() & timestamp_rule("publish_time").isNull()),
         ("bad_trending_date", date_rule("trending_date").isNull()),
         ("missing_video_id", vid.isNull() | (F.length(vid) == 0)),
     ]
@@ -56,22 +58,24 @@ def rejection_reasons() -> Column:
 
 
 def quarantine_bad_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw rows that fail validation, with reasons; the rest are loaded.
+    """Raw rows that fail validation, with reasons; the rest are cleansed and loaded."""
+    lake = Lake.fresh(spark, "quarantine").create(spark)
+    return load_valid_rows(spark, tables.trending_rows(spark, folder), lake).select(*RAW_STATISTICS_COLUMNS, "reasons")
 
-    Both sets come from one pass over the raw rows and are written side by
-    side, as ``status=quarantine`` and ``status=loaded`` folders, so the
-    load reads only its folder; the quarantine folder is returned.
+
+def load_valid_rows(spark: SparkSession, raw: DataFrame, lake: Lake) -> DataFrame:
+    """Load the rows fit for it into the lake's cleansed statistics; return the quarantine table.
+
+    The quarantine table holds the other rows, unchanged, with the reasons.
     """
-    lake = Lake.fresh(spark, "quarantine")
-    flagged = tables.trending_rows(spark, folder).select(*RAW_STATISTICS_COLUMNS, rejection_reasons().alias("reasons"))
-    flagged = flagged.withColumn("status", F.when(F.size("reasons") > 0, "quarantine").otherwise("loaded"))
-    path = lake.path("raw", "validated")
-    write_parquet(flagged, path, partition_by=["status"])
-    quarantine = spark.read.schema(flagged.schema).parquet(path).where(F.col("status") == "quarantine").drop("status")
-    return quarantine.select(*RAW_STATISTICS_COLUMNS, "reasons")
+    flagged = raw.select(*RAW_STATISTICS_COLUMNS, rejection_reasons().alias("reasons"))
+    path = lake.path("raw", "quarantine")
+    write_parquet(flagged.where(F.size("reasons") > 0), path)
+    run_cleansing(spark, flagged.where(F.size("reasons") == 0), lake)
+    return register_table(spark, lake.quarantine_table, path, schema=flagged.schema)
 
 
-def duplicate_rows(raw: DataFrame, long_columns: tuple[str, ...] = ("title", "tags", "description")) -> DataFrame:
+def duplicate_rows(raw: DataFrame, long_columns: tuple[str, ...] = tuple(_LONG_TEXTS)) -> DataFrame:
     """Groups of rows identical in every column (nulls equal), with their size.
 
     Long text is not shuffled for every row. A first pass groups rows by
@@ -135,14 +139,15 @@ def statistics_profile(spark: SparkSession, folder: str) -> DataFrame:
     Every column is turned into (column, value, empty, invalid) rows and
     counted per distinct value first, so a frequent value is combined
     map-side; a second aggregation folds the values into one row per
-    column. Timestamps are compared by their exact microsecond value.
+    column. Long texts are told apart by their SHA-256 digest, so they are
+    not shuffled. Timestamps are compared by their exact microsecond value.
     """
     raw = tables.trending_rows(spark, folder)
     entries = []
     for c in RAW_STATISTICS_COLUMNS:
         dtype = raw.schema[c].dataType.simpleString()
         if dtype == "string":
-            value = F.col(c)
+            value = F.sha2(F.col(c), 256) if c in _LONG_TEXTS else F.col(c)
             empty = is_blank(c)
             invalid = F.col(c).isNotNull() & ~is_blank(c) & _invalid(c)
         else:

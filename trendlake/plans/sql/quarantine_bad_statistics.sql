@@ -14,11 +14,11 @@ FROM (
                  FOR x IN [views, likes, dislikes, comment_count]])
              THEN 'bad_count' END,
         CASE WHEN list_bool_or([
-                 length(trim(x, ' ' || chr(9) || chr(13) || chr(10))) > 0
+                 x IS NOT NULL
                  AND lower(trim(x, ' ' || chr(9) || chr(13) || chr(10))) NOT IN ('true', 'false')
                  FOR x IN [comments_disabled, ratings_disabled, video_error_or_removed]])
              THEN 'bad_flag' END,
-        CASE WHEN length(trim(publish_time, ' ' || chr(9) || chr(13) || chr(10))) > 0
+        CASE WHEN publish_time IS NOT NULL
               AND NOT coalesce((regexp_full_match(publish_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z')
                                 AND try_strptime(publish_time, '%Y-%m-%dT%H:%M:%S.%gZ') IS NOT NULL)
                             OR (regexp_full_match(publish_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
