@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from trendlake.llm import html_text, shards, url_filter, vector_search, warc
@@ -94,3 +95,25 @@ def test_main_text_of_a_host_without_furniture(spark):
     assert [found[i] for i in range(5)] == [(text, len(text))] * 5
     assert found[8] == ("", 0)
     assert found[9] == ("just text", 9)
+
+
+STORY = "The river rose again last night and the town kept watch over its old bridge."
+
+#: Made-up layouts, with the blocks of their main text.
+LAYOUTS = [
+    (f'<div class="post"><h1>Title</h1><div class="text"><p>{STORY}</p></div></div><div id="siteFooter">x</div>', ["Title", STORY]),
+    (
+        f'<header>Site</header><main><article><h1>Title</h1><div><p>{STORY}<p class="ad">Buy</div>'
+        f'<section id="commentList"><article class="comment">{STORY * 3}</article></section></article></main>',
+        ["Title", STORY],
+    ),
+    (f'<div id="content"><p>{STORY}</div><div id="comments"><p>{STORY * 5}</div>', [STORY]),
+    (f'<div class="header">Site</div><p>{STORY}</p><p>End</p><div class="cookieNotice">We use cookies</div>', [STORY, "End"]),
+    (f'<div class="right-sidebar layout"><p>{STORY}</p></div>', [STORY]),
+    ('<nav>Menu</nav><form>Search</form>', [""]),
+]
+
+
+@pytest.mark.parametrize(("page", "text"), LAYOUTS)
+def test_main_text_of_layouts(page, text):
+    assert html_text.main_text(f"<html><body>{page}</body></html>", None).split("\n") == text

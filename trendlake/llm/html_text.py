@@ -35,11 +35,15 @@ _CONTAINERS = frozenset(
 )
 _FURNITURE = frozenset("nav footer aside form fieldset dialog menu select button head".split())
 _FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal"
-    r"|nav\w*|newsletter|notice|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|signup|social|sponsor\w*"
-    r"|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:ad|ads|advert\w*|alert|banner|breadcrumbs?|comment\w*|consent|cookies?|discussion|disqus|footer"
+    r"|gdpr|masthead|menu|modal|nav\w*|newsletter|notices?|notification|popup|promo\w*|related|repl(?:y|ies)|responses?"
+    r"|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
+    r"|(?:^|\s)(?:(?:site|page|main|top)[_-])?header(?:$|\s)",
     re.IGNORECASE,
 )
+_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
+_STORIES = ("article", "main")
+_HEADINGS = frozenset("h1 h2 h3".split())
 _DIGITS = re.compile(r"\d+")
 
 
@@ -50,10 +54,17 @@ class Block:
     path: tuple[str, ...]
     text: str
     linked: int
-    furniture: int  # depth of the outermost menu, advert or the like around it, or 0
+    furniture: bool  # whether it is, or lies in, a menu, an advert or the like
+    heading: bool
 
 
 def blocks(page: str) -> list[Block]:
+    """The text blocks of a page; class names tell furniture unless they say that all of it is."""
+    found = _blocks(page, use_names=True)
+    return _blocks(page, use_names=False) if all(b.furniture for b in found) else found
+
+
+def _blocks(page: str, use_names: bool) -> list[Block]:
     """The text blocks of a page in order, with the containers around them.
 
     Character references are decoded and white space becomes one space.
@@ -63,13 +74,14 @@ def blocks(page: str) -> list[Block]:
     open_tags: list[tuple[str, str, bool]] = []
     parts: list[str] = []
     linked, link_depth, at = 0, 0, 0
+    own_furniture = heading = False
 
     def close_block() -> None:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            depth = next((i + 1 for i, t in enumerate(open_tags) if t[2]), 0)
-            found.append(Block(tuple(t[1] for t in open_tags), text, linked, depth))
+            furniture = own_furniture or any(t[2] for t in open_tags)
+            found.append(Block(tuple(t[1] for t in open_tags), text, linked, furniture, heading))
         parts, linked = [], 0
 
     while at < len(page):
@@ -96,12 +108,15 @@ def blocks(page: str) -> list[Block]:
             continue
         close_block()
         link_depth = 0
+        names = " ".join(next(filter(None, m), "") for m in _CLASS.findall(markup[3]))
+        named = use_names and bool(_FURNITURE_NAMES.search(_HUMP.sub("-", names)))
+        own_furniture, heading = named and tag not in _CONTAINERS, tag in _HEADINGS and not closing
         if tag in _CONTAINERS:
             if not closing:
-                names = " ".join(next(filter(None, m), "") for m in _CLASS.findall(markup[3]))
-                inside = any(t[0] in ("article", "main") for t in open_tags)
-                furniture = tag in _FURNITURE or tag == "header" and not inside or bool(_FURNITURE_NAMES.search(names))
-                furniture = furniture and tag not in ("html", "body", "main", "article")
+                inside = any(t[0] in _STORIES for t in open_tags)
+                furniture = tag in _FURNITURE or tag == "header" and not inside or named
+                # A story inside another one may be a reader's comment; an outer one is never furniture.
+                furniture = furniture and tag not in ("html", "body", "main") and (inside or tag != "article")
                 label = ".".join([tag, *sorted(_DIGITS.sub("0", names).lower().split())])
                 open_tags.append((tag, label, furniture))
             elif any(t[0] == tag for t in open_tags):
@@ -112,14 +127,31 @@ def blocks(page: str) -> list[Block]:
 
 
 def best_container(found: list[Block]) -> tuple[str, ...] | None:
-    """Path of the container with most running text; text below it in others counts half as much."""
+    """Path of the container with most running text; text below it in others counts half as much.
+
+    It widens to the ``article`` (or else ``main``) around it, and to
+    containers that add nothing but headings.
+    """
+    own = [b for b in found if not b.furniture]
     scores: dict[tuple[str, ...], float] = defaultdict(float)
-    for block in found:
-        if not block.furniture:
-            worth = max(0, len(block.text) - 2 * block.linked)
-            for up in range(max(1, min(3, len(block.path)))):
-                scores[block.path[: len(block.path) - up]] += worth / 2**up
-    return max(scores, key=lambda p: (scores[p], len(p), p), default=None)
+    for block in own:
+        worth = max(0, len(block.text) - 2 * block.linked)
+        for up in range(max(1, min(3, len(block.path)))):
+            scores[block.path[: len(block.path) - up]] += worth / 2**up
+    path = max(scores, key=lambda p: (scores[p], len(p), p), default=None)
+    if path is None:
+        return None
+    for story in _STORIES:
+        depth = next((i + 1 for i, label in enumerate(path) if label.partition(".")[0] == story), 0)
+        if depth:
+            return path[:depth]
+    for depth in range(len(path) - 1, 0, -1):
+        added = [b for b in own if b.path[:depth] == path[:depth] and b.path[: len(path)] != path]
+        if not all(b.heading for b in added):
+            break
+        if added:
+            path = path[:depth]
+    return path
 
 
 def main_text(page: str, agreed: str | None) -> str:
