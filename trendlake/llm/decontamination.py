@@ -129,6 +129,27 @@ def tile(text_at: list[int], item_at: list[int], seed_words: int) -> tuple[int,
     return len(item_marked), tiles
 
 
+def _candidates(found: DataFrame, items: DataFrame, seed_words: int, min_coverage: float) -> DataFrame:
+    """Distinct (doc_id, item_id) that may reach ``min_coverage``, none that does being left out.
+
+    An item's seeds are ranked by how often documents hold them. The most
+    frequent ones, as long as they cover too few of its words to reach
+    ``min_coverage`` alone, cannot make a pair; it must share another seed. So
+    a phrase common to many items and many documents does not pair them all.
+    """
+    held = found.groupBy("seed").agg(F.count("*").alias("n_held"))
+    ranked = items.join(held, "seed", "left").withColumn("n_held", F.coalesce("n_held", F.lit(0)))
+    word = F.explode(F.sequence(F.col("item_at"), F.col("item_at") + seed_words - 1)).alias("word")
+    words = ranked.select("item_id", "n_words", "n_held", word)
+    words = words.groupBy("item_id", "n_words", "word").agg(F.max("n_held").alias("most"))
+    enough = F.greatest(F.lit(1), F.ceil(F.col("n_words") * min_coverage)).cast("int")
+    highest = F.sort_array(F.collect_list("most"), asc=False)
+    limits = words.groupBy("item_id", "n_words").agg(highest.alias("most"))
+    limits = limits.select("item_id", F.get("most", enough - 1).alias("up_to"))
+    telling = ranked.join(limits, "item_id").where("n_held BETWEEN 1 AND up_to").select("item_id", "seed").distinct()
+    return found.select("doc_id", "seed").distinct().join(telling, "seed").select("doc_id", "item_id").distinct()
+
+
 def contaminated_pairs(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -136,6 +157,7 @@ def contaminated_pairs(
     item_id: str = "item_id",
     seed_words: int = 5,
     min_coverage: float = 0.5,
+    store=lambda df: df,
 ) -> DataFrame:
     """Pairs of a document and a benchmark item of which it holds at least ``min_coverage``.
 
@@ -145,8 +167,9 @@ def contaminated_pairs(
     with equal seeds are one item, under the smallest id. Rows that share a
     document id are judged together. Both tables may be empty.
 
-    Documents are read once. A filter of fixed size holds the benchmark's
-    seeds, so only seeds that may match leave the tasks that read texts.
+    A filter of fixed size holds the benchmark's seeds, so only seeds that may
+    match leave the tasks that read texts. ``store`` may write these and read
+    them back, so that documents are read once.
     """
     spark = docs.sparkSession
     items = _seeds(benchmark.dropna(subset=[item_id]), item_id, seed_words)
@@ -154,7 +177,7 @@ def contaminated_pairs(
         F.sum(F.xxhash64("at", "seed").cast("decimal(38,0)")).alias("content"), F.count("*").alias("n")
     )
     first = alike.groupBy("content", "n", "n_words").agg(F.min("key").alias("key")).select("key")
-    items = items.join(first, "key", "left_semi")
+    items = store(items.join(first, "key", "left_semi"))
 
     place = F.shiftrightunsigned("seed", 64 - _FILTER_BITS)
     bits = items.groupBy(F.shiftright(place, 3).alias("byte")).agg(
@@ -165,11 +188,11 @@ def contaminated_pairs(
         table[byte] = value
     known = spark.sparkContext.broadcast(table.tobytes())
 
-    shared = (
-        _seeds(docs.dropna(subset=[doc_id]), doc_id, seed_words, known)
-        .select(F.col("key").alias("doc_id"), F.col("at").alias("text_at"), "seed")
-        .join(items.withColumnsRenamed({"key": "item_id", "at": "item_at"}), "seed")
-    )
+    items = items.withColumnsRenamed({"key": "item_id", "at": "item_at"})
+    found = _seeds(docs.dropna(subset=[doc_id]), doc_id, seed_words, known)
+    found = store(found.select(F.col("key").alias("doc_id"), F.col("at").alias("text_at"), "seed"))
+    candidates = _candidates(found, items, seed_words, min_coverage)
+    shared = candidates.join(items, "item_id").join(found, ["doc_id", "seed"])
     pairs = shared.groupBy("doc_id", "item_id", "n_words").agg(
         F.collect_list("text_at").alias("text_at"), F.collect_list("item_at").alias("item_at")
     )

@@ -109,11 +109,14 @@ def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.3)
     )
 
 
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Pairs of a document and a benchmark item of which it holds at least half."""
+    return decontamination.contaminated_pairs(docs, benchmark, store=lambda df: stored(df, "seeds"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold at least half of a benchmark item, and how much of it."""
-    return decontamination.contaminated_pairs(
-        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
-    )
+    return contaminated_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
