@@ -65,6 +65,17 @@ def test_archives_return_every_page_through_the_index(spark):
     assert found[5002].record_type == "response"
 
 
+def test_archives_keep_rows_without_id_and_several_captures_of_a_page(spark):
+    rows = [(None, "http://a.org/", "no id"), (None, None, None), (7, "http://b.org/", "early"), (7, "http://b.org/", "late")]
+    pages = spark.createDataFrame([*rows, rows[2]], "page_id long, url string, html string")
+    folder = new_run_dir(spark, "archive-test")
+    index = warc.write_index(warc.write_archives(pages, folder, lambda df: stored(df, "t")), folder, lambda df: stored(df, "t"))
+    found = [(r.page_id, bytes(r.payload).decode()) for r in warc.read_captures(pages, folder, index).collect()]
+    assert sorted(found, key=str) == [(7, "early"), (7, "early"), (7, "late"), (None, ""), (None, "no id")]
+    with pytest.raises(Exception, match="has no capture"):
+        warc.read_captures(pages.withColumn("html", F.lit("never stored")), folder, index).collect()
+
+
 def test_shards_are_even_and_keep_equal_rows_together(spark):
     rows = spark.range(3000).select(
         F.col("id").alias("doc_id"), (F.col("id") % 97 + 20).alias("size"), (F.col("id") % 5).alias("kind"), (F.col("id") % 300).alias("text")

@@ -172,4 +172,4 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
         return stored(df, "captures")
 
     index = warc.write_index(warc.write_archives(pages, archive, store), archive, store)
-    return warc.read_captures(pages.select("page_id", "url"), archive, index).drop("payload")
+    return warc.read_captures(pages, archive, index).drop("payload")

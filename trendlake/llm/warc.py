@@ -41,6 +41,12 @@ def url_key(url: Column) -> Column:
     return F.regexp_replace(key, r"\s", "%20")
 
 
+def capture_key(pages: DataFrame) -> Column:
+    """The index key of each row (page_id, url, html): URL key, id and payload digest, never null."""
+    page_id = F.coalesce(pages["page_id"].cast("string"), F.lit("-"))
+    return F.concat_ws(" ", url_key(pages["url"]), page_id, F.sha1(F.coalesce(pages["html"], F.lit(""))))
+
+
 @lru_cache(maxsize=1)
 def _files(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder that all executors share, and the path there."""
@@ -57,11 +63,11 @@ def _range(folder: str, name: str, offset: int, length: int) -> bytes:
     return _open(folder, name).read_at(length, offset)
 
 
-def record(page_id: int, url: str, payload: bytes, digest: str, refers_to: int | None, n_bytes: int) -> bytes:
+def record(page_id: int | None, url: str, payload: bytes, digest: str, refers_to: int | None, n_bytes: int) -> bytes:
     """One gzipped WARC record: a response with its payload, or a revisit that only names it."""
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:page:{page_id}:{digest}>",
         "WARC-Date": _DATE,
         "WARC-Target-URI": re.sub(r"\s", "%20", url) or "about:blank",
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode(),
@@ -69,7 +75,7 @@ def record(page_id: int, url: str, payload: bytes, digest: str, refers_to: int |
         "Content-Length": len(_HTTP) + len(payload),
     }
     if refers_to is not None:
-        headers |= {"WARC-Refers-To": f"<urn:page:{refers_to}>", "WARC-Profile": _REVISIT, "Payload-Length": n_bytes}
+        headers |= {"WARC-Refers-To": f"<urn:page:{refers_to}:{digest}>", "WARC-Profile": _REVISIT, "Payload-Length": n_bytes}
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers.items()) + "\r\n"
     return gzip.compress(head.encode() + _HTTP + payload + b"\r\n\r\n", 5, mtime=0)
 
@@ -96,8 +102,9 @@ def write_archives(pages: DataFrame, folder: str, store, least_bytes: int = 1000
     facts = pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("n_bytes"))
     alike = facts.where(F.col("n_bytes") >= least_bytes).groupBy("digest")
     holders = store(alike.agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("html"))
-    rows = rows.withColumns({"digest": F.sha1("html"), "n_bytes": F.octet_length("html"), "key": url_key(F.col("url"))})
+    key = capture_key(pages).alias("key")
+    rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("html"), key)
+    rows = rows.withColumns({"digest": F.sha1("html"), "n_bytes": F.octet_length("html")})
     refers_to = F.when(F.col("holder") != F.col("page_id"), F.col("holder")).alias("refers_to")
     rows = rows.join(holders, "digest", "left").select(
         "page_id", "url", F.when(refers_to.isNull(), F.col("html")).alias("html"), "digest", refers_to, "n_bytes", "key"
@@ -116,7 +123,7 @@ def write_archives(pages: DataFrame, folder: str, store, least_bytes: int = 1000
                     name = f"pages-{uuid.uuid4().hex}.warc.gz"
                     out = files.open_output_stream(f"{path}/{name}", compression=None)
                 data = record(page_id, url, (page or "").encode(), digest, refers, n_bytes)
-                entries.append((f"{key} {page_id}", name, out.tell(), len(data)))
+                entries.append((key, name, out.tell(), len(data)))
                 out.write(data)
             columns = [pa.array(c) for c in zip(*entries, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, ["key", "file", "offset", "length"])
@@ -190,10 +197,10 @@ def find(folder: str, index: list[tuple[str, str, int, int]], firsts: list[bytes
 
 
 def read_captures(wanted: DataFrame, folder: str, index: DataFrame) -> DataFrame:
-    """Looks up rows (page_id, url) and reads their records.
+    """Looks up rows (page_id, url, html) and reads their records.
 
     Returns (page_id, payload_bytes, payload_digest, record_type, refers_to,
-    payload) for every row found. Rows are dealt by ranges of the key, so that
+    payload) for every row; one without a capture is an error. Rows are dealt by ranges of the key, so that
     neighbours share a block. The index has one row for each of its files.
     """
     files = [tuple(r) for r in index.collect()]
@@ -209,11 +216,11 @@ def read_captures(wanted: DataFrame, folder: str, index: DataFrame) -> DataFrame
                 for key, page_id in zip(*map(pa.Array.to_pylist, part), strict=True):
                     line = find(folder, files, firsts, key)
                     if line is None:
-                        continue
+                        raise LookupError(f"the archive has no capture {key!r}")
                     headers, payload = parse_record(_range(folder, line[1], int(line[2]), int(line[3])))
                     if headers["warc-type"] == "revisit":
                         digest = base64.b32decode(headers["warc-payload-digest"].removeprefix("sha1:")).hex()
-                        refers = int(headers["warc-refers-to"].removeprefix("<urn:page:").removesuffix(">"))
+                        refers = int(headers["warc-refers-to"].removeprefix("<urn:page:").partition(":")[0])
                         rows.append((page_id, int(headers["payload-length"]), digest, "revisit", refers, None))
                     else:
                         digest = hashlib.sha1(payload).hexdigest()
@@ -222,8 +229,7 @@ def read_captures(wanted: DataFrame, folder: str, index: DataFrame) -> DataFrame
                 columns = zip(*rows, strict=True) if rows else [[]] * 6
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
-    key = F.concat_ws(" ", url_key(F.col("url")), F.col("page_id").cast("string")).alias("key")
-    keyed = wanted.select(key, F.col("page_id").cast("long").alias("page_id"))
+    keyed = wanted.select(capture_key(wanted).alias("key"), F.col("page_id").cast("long").alias("page_id"))
     return keyed.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(
         read,
         "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary",
