@@ -73,10 +73,15 @@ def document_token_counts(spark: SparkSession, folder: str, limit: int = 2048) -
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def similar_document_groups(docs: DataFrame) -> DataFrame:
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, ``_row``, stored so that it stays the same."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def similar_document_groups(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
-    prints = stored(simhash.add_fingerprints(docs, keep=["doc_id"]), "fingerprints")
-    return simhash.near_duplicate_groups(prints)
+    prints = stored(simhash.add_fingerprints(docs, keep=[doc_id]), "fingerprints")
+    return simhash.near_duplicate_groups(prints, doc_id)
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,9 +114,9 @@ def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.3)
     )
 
 
-def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """Pairs of a document and a benchmark item of which it holds at least half."""
-    return decontamination.contaminated_pairs(docs, benchmark, store=lambda df: stored(df, "seeds"))
+    return decontamination.contaminated_pairs(docs, benchmark, doc_id, store=lambda df: stored(df, "seeds"))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

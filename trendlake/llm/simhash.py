@@ -198,12 +198,11 @@ def near_duplicate_groups(prints: DataFrame, doc_id: str = "doc_id", fingerprint
     )
 
 
-def keep_one_per_group(docs: DataFrame, groups: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its near-duplicate group.
+def keep_one_per_group(docs: DataFrame, groups: DataFrame, row: str) -> DataFrame:
+    """The rows of ``docs`` that come first in their near-duplicate group.
 
-    Rows that share an id stay or go together; they stay if any of them is the
-    first of its group. Rows without an id cannot be told apart and all stay.
+    ``groups`` names each row by a struct that holds its number ``row`` and by
+    whose order the first is found.
     """
-    first = F.bool_or(F.col("doc_id") == F.col("component_id"))
-    others = groups.groupBy(F.col("doc_id").alias("_other")).agg(first.alias("_first")).where("NOT _first")
-    return docs.join(others, docs[doc_id] == others["_other"], "left_anti")
+    others = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col(f"doc_id.{row}").alias("_other"))
+    return docs.join(others, docs[row] == others["_other"], "left_anti")
