@@ -122,6 +122,10 @@ LAYOUTS = [
     (f'<div class="header">Site</div><p>{STORY}</p><p>End</p><div class="cookieNotice">We use cookies</div>', [STORY, "End"]),
     (f'<div class="right-sidebar layout"><p>{STORY}</p></div>', [STORY]),
     ('<nav>Menu</nav><form>Search</form>', [""]),
+    (f'<div id="content"><p>{STORY}</p><p>{STORY}</p><ul><li>{STORY * 9}</li></ul></div>', [STORY, STORY, STORY * 9]),
+    (f'<div><div class="lead"><p>Short lead.</p></div><div class="text"><p>{STORY}</p></div></div>', ["Short lead.", STORY]),
+    (f'<div class="ad">{STORY * 3}</div><article><p>{STORY}</p></article>', [STORY]),
+    (f'<p>Skip to content</p><div class="page has-sidebar"><article><p>{STORY * 3}</p></article></div>', [STORY * 3]),
 ]
 
 

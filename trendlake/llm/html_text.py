@@ -34,13 +34,16 @@ _CONTAINERS = frozenset(
     " details dialog menu select button head".split()
 )
 _FURNITURE = frozenset("nav footer aside form fieldset dialog menu select button head".split())
+#: Names of furniture, and those that may also tell how a whole page is laid out (``has-sidebar``).
+_ALWAYS = (
+    r"ad|ads|advert\w*|alert|breadcrumbs?|comment\w*|consent|cookies?|discussion|disqus|gdpr|modal|newsletter|notices?"
+    r"|notification|popup|promo\w*|related|repl(?:y|ies)|responses?|share|sharing|signup|social|sponsor\w*|subscribe"
+)
+_LAYOUT = r"banner|footer|masthead|menu|nav\w*|sidebar|toolbar|widget"
 _FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|alert|banner|breadcrumbs?|comment\w*|consent|cookies?|discussion|disqus|footer"
-    r"|gdpr|masthead|menu|modal|nav\w*|newsletter|notices?|notification|popup|promo\w*|related|repl(?:y|ies)|responses?"
-    r"|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
-    r"|(?:^|\s)(?:(?:site|page|main|top)[_-])?header(?:$|\s)",
-    re.IGNORECASE,
+    rf"(?:^|[\s_-])(?:{_ALWAYS}|{_LAYOUT})(?:$|[\s_-])|(?:^|\s)(?:(?:site|page|main|top)[_-])?header(?:$|\s)", re.IGNORECASE
 )
+_SURE_NAMES = re.compile(rf"(?:^|[\s_-])(?:{_ALWAYS})(?:$|[\s_-])", re.IGNORECASE)
 _HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _STORIES = ("article", "main")
 _HEADINGS = frozenset("h1 h2 h3".split())
@@ -58,13 +61,27 @@ class Block:
     heading: bool
 
 
+def _running(block: Block) -> int:
+    """Characters of running text; links count against it."""
+    return max(0, len(block.text) - 2 * block.linked)
+
+
 def blocks(page: str) -> list[Block]:
-    """The text blocks of a page; class names tell furniture unless they say that all of it is."""
-    found = _blocks(page, use_names=True)
-    return _blocks(page, use_names=False) if all(b.furniture for b in found) else found
+    """The text blocks of a page, furniture told by tags and class names.
+
+    If names take most of the running text, those that may tell a page's layout
+    do not count; if all is named as furniture, no name does.
+    """
+    found = _blocks(page, _FURNITURE_NAMES)
+    left = sum(_running(b) for b in found if not b.furniture)
+    if 2 * left < sum(map(_running, found)):
+        wider = _blocks(page, _SURE_NAMES)
+        if 2 * left < sum(_running(b) for b in wider if not b.furniture):
+            found = wider
+    return _blocks(page, None) if all(b.furniture for b in found) else found
 
 
-def _blocks(page: str, use_names: bool) -> list[Block]:
+def _blocks(page: str, furniture_names: re.Pattern | None) -> list[Block]:
     """The text blocks of a page in order, with the containers around them.
 
     Character references are decoded and white space becomes one space.
@@ -109,7 +126,7 @@ def _blocks(page: str, use_names: bool) -> list[Block]:
         close_block()
         link_depth = 0
         names = " ".join(next(filter(None, m), "") for m in _CLASS.findall(markup[3]))
-        named = use_names and bool(_FURNITURE_NAMES.search(_HUMP.sub("-", names)))
+        named = furniture_names is not None and bool(furniture_names.search(_HUMP.sub("-", names)))
         own_furniture, heading = named and tag not in _CONTAINERS, tag in _HEADINGS and not closing
         if tag in _CONTAINERS:
             if not closing:
@@ -130,12 +147,12 @@ def best_container(found: list[Block]) -> tuple[str, ...] | None:
     """Path of the container with most running text; text below it in others counts half as much.
 
     It widens to the ``article`` (or else ``main``) around it, and to
-    containers that add nothing but headings.
+    containers that add headings or running text and not just links.
     """
     own = [b for b in found if not b.furniture]
     scores: dict[tuple[str, ...], float] = defaultdict(float)
     for block in own:
-        worth = max(0, len(block.text) - 2 * block.linked)
+        worth = _running(block)
         for up in range(max(1, min(3, len(block.path)))):
             scores[block.path[: len(block.path) - up]] += worth / 2**up
     path = max(scores, key=lambda p: (scores[p], len(p), p), default=None)
@@ -147,7 +164,7 @@ def best_container(found: list[Block]) -> tuple[str, ...] | None:
             return path[:depth]
     for depth in range(len(path) - 1, 0, -1):
         added = [b for b in own if b.path[:depth] == path[:depth] and b.path[: len(path)] != path]
-        if not all(b.heading for b in added):
+        if added and not any(b.heading or _running(b) for b in added):
             break
         if added:
             path = path[:depth]
