@@ -164,7 +164,7 @@ def contaminated_pairs(
     Returns (doc_id, item_id, covered_words, item_words, coverage, tiles), with
     coverage as a share of the item's words. Only matches of ``seed_words`` or
     more words count, so a null, empty or shorter text matches nothing. Items
-    with equal seeds are one item, under the smallest id. Rows that share a
+    with equal seeds are matched once and each has its pairs. Rows that share a
     document id are judged together. Both tables may be empty.
 
     A filter of fixed size holds the benchmark's seeds, so only seeds that may
@@ -176,8 +176,10 @@ def contaminated_pairs(
     alike = items.groupBy("key", "n_words").agg(
         F.sum(F.xxhash64("at", "seed").cast("decimal(38,0)")).alias("content"), F.count("*").alias("n")
     )
-    first = alike.groupBy("content", "n", "n_words").agg(F.min("key").alias("key")).select("key")
-    items = store(items.join(first, "key", "left_semi"))
+    same = ["content", "n", "n_words"]
+    first = alike.groupBy(*same).agg(F.min("key").alias("_first"))
+    members = store(alike.join(first, same).select("_first", F.col("key").alias("_member")))
+    items = store(items.join(members.select(F.col("_first").alias("key")), "key", "left_semi"))
 
     place = F.shiftrightunsigned("seed", 64 - _FILTER_BITS)
     bits = items.groupBy(F.shiftright(place, 3).alias("byte")).agg(
@@ -207,6 +209,7 @@ def contaminated_pairs(
     kinds = [f"{n} {pairs.schema[n].dataType.simpleString()}" for n in ("doc_id", "item_id")]
     result = pairs.mapInArrow(tiled, f"{', '.join(kinds)}, item_words long, covered_words long, tiles long")
     coverage = F.col("covered_words") / F.col("item_words")
-    return result.select("doc_id", "item_id", "covered_words", "item_words", coverage.alias("coverage"), "tiles").where(
-        F.col("coverage") >= min_coverage
+    found = result.withColumn("coverage", coverage).where(F.col("coverage") >= min_coverage)
+    return found.join(members, F.col("item_id") == F.col("_first")).select(
+        "doc_id", F.col("_member").alias("item_id"), "covered_words", "item_words", "coverage", "tiles"
     )
