@@ -6,6 +6,7 @@ Each query is a function of a session and the folder that holds ``documents``,
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,20 +14,26 @@ from pyspark.sql import functions as F
 
 from trendlake.llm import (
     byte_bpe,
+    collocations,
     decontamination,
     html_text,
     simhash,
     token_counts,
     toxicity,
     url_filter,
+    vector_codes,
     vector_search,
     warc,
 )
 from trendlake.llm import shards as shard_tree
+from trendlake.operators.joins import has_at_most
 from trendlake.session import new_run_dir
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
+#: Sums per label are broadcast up to so many labels.
+LABELS_BROADCAST = 100_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -178,3 +185,24 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     index = warc.write_index(warc.write_archives(pages, archive, store), archive, store)
     return warc.read_captures(pages, archive, index).drop("payload")
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's code in hex, its error, its label's summed error, and a digest of the codebooks."""
+    vectors = read_table(spark, folder, "embeddings")
+    books = vector_codes.fit_codebooks(vectors, store=lambda df: stored(df, "vector-parts"))
+    coded = stored(vector_codes.encode_vectors(vectors, books, keep=["vec_id", "label"]), "vector-codes")
+    errors = coded.groupBy(F.col("label").alias("_label")).agg(F.try_sum("error").alias("label_error"))
+    if has_at_most(errors, LABELS_BROADCAST):
+        errors = F.broadcast(errors)
+    digest = hashlib.sha256(",".join(str(x) for x in books.ravel()).encode()).hexdigest()
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of two or three words in each language."""
+    docs = read_table(spark, folder, "documents").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    found = collocations.collocations(docs, store=lambda df: stored(df, "phrases"))
+    return found.withColumnRenamed("group", "lang")
