@@ -11,7 +11,8 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from itertools import count
+from itertools import chain
+from itertools import count as counter
 
 import numpy as np
 import pyarrow as pa
@@ -24,18 +25,18 @@ from trendlake.llm.arrow import map_batches
 #: Lower-cases A-Z, turns the characters that end a piece of text into line ends, and tabs into spaces.
 _LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
 #: Windows in a container before it bursts, and in all tries of a task before they are spilled.
-_BURST, _SPILL = 65_536, 1_000_000
+_BURST, _SPILL = 65_536, 500_000
 #: Bytes of text whose phrases share a prefix partition.
-_PARTITION_BYTES = 16 << 20
-_ID = np.dtype(">u4")
+_PARTITION_BYTES = 8 << 20
+_ID, _OTHERS, _SPACE = np.dtype(">u4"), -1, pa.scalar(b" ", pa.large_binary())
 
 
 class PhraseTrie:
     """How often each window of words occurs.
 
     A window is a row of word ids, filled up with zeros where its piece of text
-    ends. A node maps the next word to what lies below it: another node, or a
-    container that counts whole windows.
+    ends. A node maps frequent next words to what lies below them, another node
+    or a container that counts whole windows; all other words share one.
     """
 
     def __init__(self, width: int):
@@ -46,25 +47,33 @@ class PhraseTrie:
 
     def _add(self, below: Counter | dict, windows: np.ndarray, depth: int) -> Counter | dict:
         if isinstance(below, Counter):
-            before = len(below)
-            below.update(windows.view(f"V{_ID.itemsize * self.width}").ravel().tolist())
-            self.size += len(below) - before
+            self._count(below, windows)
             return self._burst(below, depth) if len(below) > _BURST and depth < self.width - 1 else below
-        windows = windows[np.argsort(windows[:, depth], kind="stable")]
-        words = windows[:, depth]
-        ends = [*(np.flatnonzero(words[1:] != words[:-1]) + 1).tolist(), len(words)]
-        start = 0
-        for end in ends:
+        words = windows[:, depth].astype(np.int64)
+        own = np.isin(words, np.fromiter(below, np.int64), kind="table")
+        self._count(below[_OTHERS], windows[~own])
+        windows, words = windows[own], words[own]
+        order = np.argsort(words, kind="stable")
+        windows, words = windows[order], words[order]
+        heads = np.flatnonzero(np.diff(words, prepend=_OTHERS)).tolist()
+        for start, end in zip(heads, [*heads[1:], len(words)]):
             word = int(words[start])
-            below[word] = self._add(below.get(word) or Counter(), windows[start:end], depth + 1)
-            start = end
+            below[word] = self._add(below[word], windows[start:end], depth + 1)
         return below
 
+    def _count(self, container: Counter, windows: np.ndarray) -> None:
+        before = len(container)
+        container.update(windows.view(f"V{_ID.itemsize * self.width}").ravel().tolist())
+        self.size += len(container) - before
+
     def _burst(self, container: Counter, depth: int) -> dict:
-        node: dict[int, Counter] = {}
-        place = slice(depth * _ID.itemsize, (depth + 1) * _ID.itemsize)
-        for window, count in container.items():
-            node.setdefault(int.from_bytes(window[place]), Counter())[window] = count
+        """A node with a container for each frequent next word, and one for all others."""
+        windows, counts = self._table([container])
+        words, place, each = np.unique(windows[:, depth], return_inverse=True, return_counts=True)
+        node = {int(word): Counter() for word in words[each > _BURST // 64]} | {_OTHERS: Counter()}
+        below = [node.get(int(word), node[_OTHERS]) for word in words]
+        for i, (window, count) in zip(place.tolist(), container.items()):
+            below[i][window] = count
         return node
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
@@ -76,15 +85,18 @@ class PhraseTrie:
                 containers.append(node)
             else:
                 below.extend(node.values())
-        ids = np.frombuffer(b"".join(w for c in containers for w in c), _ID).reshape(-1, self.width)
-        return ids, np.fromiter((n for c in containers for n in c.values()), np.int64, len(ids))
+        return self._table(containers)
+
+    def _table(self, containers: list[Counter]) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.frombuffer(b"".join(chain.from_iterable(containers)), _ID).reshape(-1, self.width)
+        return ids, np.fromiter(chain.from_iterable(map(Counter.values, containers)), np.int64, len(ids))
 
 
 class _Words(defaultdict[bytes, int]):
     """Ids of words, from 1, in the order of their first use; 0 ends a piece, -1 is no word."""
 
     def __init__(self) -> None:
-        super().__init__(count(1).__next__, {b"\n": 0, b"": -1})
+        super().__init__(counter(1).__next__, {b"\n": 0, b"": -1})
 
     def texts(self) -> list[bytes]:
         """The word of each id, an empty one for 0."""
@@ -103,8 +115,8 @@ def _windows(texts: list[str | None], words: _Words, width: int) -> np.ndarray:
     return np.ascontiguousarray(rows[rows[:, 0] > 0].astype(_ID))
 
 
-def _runs(trie: PhraseTrie, words: _Words, partitions: int) -> Iterator[tuple[int, int, bytes]]:
-    """(partition, phrases, run) for the trie's phrases of every length, the empty phrase included.
+def _runs(trie: PhraseTrie, words: _Words, partitions: int) -> Iterator[tuple[int, bytes]]:
+    """(partition, run) for the trie's phrases of every length, the empty phrase included.
 
     The first two words of a phrase choose its partition, so all counts of a
     phrase meet in one, and a common word has many.
@@ -112,43 +124,37 @@ def _runs(trie: PhraseTrie, words: _Words, partitions: int) -> Iterator[tuple[in
     ids, counts = trie.windows()
     texts = pa.array(words.texts(), pa.large_binary())
     hashes = np.array([zlib.crc32(word) for word in words.texts()], np.uint64)
-    rank = np.empty(len(texts), np.int64)
+    rank = np.empty(len(texts), np.int32)
     rank[pc.array_sort_indices(texts).to_numpy()] = np.arange(len(texts))
-    owner = hashes[ids[:, 0]] * np.uint64(0x9E3779B97F4A7C15) + hashes[ids[:, 1]] if trie.width > 1 else hashes[ids[:, 0]]
-    order = np.lexsort([*(rank[ids[:, i]] for i in reversed(range(trie.width)))])
-    ids, counts, owner = ids[order], counts[order], owner[order]
-    found = []
-    for length in range(trie.width + 1):
-        whole = ids[:, length - 1] > 0 if length else np.ones(len(ids), bool)
-        own, new = ids[whole][:, :length], np.ones(int(whole.sum()), bool)
-        new[1:] = (own[1:] != own[:-1]).any(axis=1)
+    # Phrases of one word and of none are counted apart: their windows lie in several partitions.
+    firsts = np.bincount(ids[:, 0], counts, len(texts)).astype(np.int64)
+    single = np.flatnonzero(firsts)
+    single = single[np.lexsort([rank[single], hashes[single] % partitions])]
+    found = [(hashes[single] % partitions, texts.take(pa.array(single)), firsts[single])]
+    found.append((np.zeros(1, np.uint64), texts[:1], counts.sum(keepdims=True)))
+    if trie.width > 1:
+        ids, counts = ids[ids[:, 1] > 0], counts[ids[:, 1] > 0]
+        owner = (hashes[ids[:, 0]] * np.uint64(0x9E3779B97F4A7C15) + hashes[ids[:, 1]]) % np.uint64(partitions)
+        order = np.lexsort([*(rank[ids[:, i]] for i in reversed(range(trie.width))), owner])
+        ids, counts, owner = ids[order].astype(np.int64), counts[order], owner[order]
+    for length in range(2, trie.width + 1):
+        whole = ids[:, length - 1] > 0
+        ids, counts, owner = ids[whole], counts[whole], owner[whole]
+        new = np.ones(len(ids), bool)
+        new[1:] = (ids[1:, :length] != ids[:-1, :length]).any(axis=1)
         heads = np.flatnonzero(new)
-        if not len(heads):
-            continue
-        phrase = [texts.take(pa.array(own[heads, i].astype(np.int64))) for i in range(length)]
-        space = pa.scalar(b" ", pa.large_binary())
-        phrase = pc.binary_join_element_wise(*phrase, space) if length else texts[:1]
-        if length < 2:  # the second word is not part of the phrase
-            place = hashes[own[heads, 0]] if length else np.zeros(1, np.uint64)
-        else:
-            place = owner[whole][heads]
-        found.append((place % np.uint64(partitions), phrase, np.full(len(heads), length, np.int8), np.add.reduceat(counts[whole], heads)))
-    place = np.concatenate([f[0] for f in found])
-    order = np.argsort(place, kind="stable")
-    table = pa.table(
-        {
-            "phrase": pa.chunked_array([f[1] for f in found]).combine_chunks(),
-            "words": np.concatenate([f[2] for f in found]),
-            "n": np.concatenate([f[3] for f in found]),
-        }
-    ).take(order)
-    bounds = [0, *(np.flatnonzero(np.diff(place[order])) + 1).tolist(), len(order)]
-    for start, end in zip(bounds, bounds[1:]):
-        sink = pa.BufferOutputStream()
-        run = table.slice(start, end - start).combine_chunks()
-        with pa.ipc.new_stream(sink, run.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-            writer.write_table(run)
-        yield int(place[order[start]]), end - start, sink.getvalue().to_pybytes()
+        if len(heads):
+            phrases = pc.binary_join_element_wise(*(texts.take(pa.array(ids[heads, i])) for i in range(length)), _SPACE)
+            found.append((owner[heads], phrases, np.add.reduceat(counts, heads)))
+    bounds = [np.searchsorted(owner, np.arange(partitions + 1)) for owner, _, _ in found]
+    for part in range(partitions):
+        own = [(p[b[part] : b[part + 1]], n[b[part] : b[part + 1]]) for (_, p, n), b in zip(found, bounds)]
+        run = pa.record_batch([pa.concat_arrays([p for p, _ in own]), pa.array(np.concatenate([n for _, n in own]))], ["phrase", "n"])
+        if run.num_rows:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, run.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_batch(run)
+            yield part, sink.getvalue().to_pybytes()
 
 
 def count_phrases(docs: DataFrame, max_words: int = 3, least: int = 10, text: str = "text", group: str = "lang") -> DataFrame:
@@ -172,9 +178,9 @@ def count_phrases(docs: DataFrame, max_words: int = 3, least: int = 10, text: st
             for name, trie in tries.items():
                 runs = list(_runs(trie, words, partitions))
                 if runs:
-                    part, phrases, run = zip(*runs)
-                    columns = [pa.array([name] * len(runs), pa.string()), pa.array(part, pa.int64()), pa.array(phrases, pa.int64()), pa.array(run)]
-                    yield pa.RecordBatch.from_arrays(columns, ["group", "part", "phrases", "run"])
+                    part, run = zip(*runs)
+                    columns = [pa.array([name] * len(runs), pa.string()), pa.array(part, pa.int64()), pa.array(run)]
+                    yield pa.RecordBatch.from_arrays(columns, ["group", "part", "run"])
 
         for batch in batches:
             for name in pc.unique(batch.column("group")):
@@ -189,12 +195,13 @@ def count_phrases(docs: DataFrame, max_words: int = 3, least: int = 10, text: st
 
     def merge(key: tuple[pa.Scalar, ...], runs: pa.Table) -> pa.Table:
         tables = [pa.ipc.open_stream(run.as_buffer()).read_all() for run in runs.column("run")]
-        merged = pa.concat_tables(tables).group_by(["phrase", "words"]).aggregate([("n", "sum")])
+        merged = pa.concat_tables(tables).group_by("phrase").aggregate([("n", "sum")])
         common = merged.filter(pc.greater_equal(merged["n_sum"], least))
-        names = pa.array([key[0].as_py()] * len(common), pa.string())
-        return pa.table({"group": names, "phrase": common["phrase"].cast(pa.string()), "words": common["words"].cast(pa.int32()), "n": common["n_sum"]})
+        phrase = common["phrase"].cast(pa.large_string()).cast(pa.string())
+        words = pc.if_else(pc.equal(phrase, ""), 0, pc.add(pc.count_substring(phrase, " "), 1)).cast(pa.int32())
+        return pa.table({"group": pa.array([key[0].as_py()] * len(common), pa.string()), "phrase": phrase, "words": words, "n": common["n_sum"]})
 
-    runs = map_batches(rows, count, "group string, part long, phrases long, run binary")
+    runs = map_batches(rows, count, "group string, part long, run binary")
     return runs.groupBy("group", "part").applyInArrow(merge, "group string, phrase string, words int, n long")
 
 
