@@ -134,10 +134,23 @@ def test_collocation_scores_are_exact_beyond_64_bits(spark, monkeypatch):
     assert (row.score, row.a, row.l, row.r, row.n) == (1_000_000 * a * a // (left * right), a, left, right, 10**12)
 
 
+def plain_phrases(text):
+    known, start = [], 0
+    for end in range(1, len(text) + 1):
+        if text[start:end] not in known:
+            known.append(text[start:end])
+            start = end
+    return known
+
+
 def test_phrases_are_the_shortest_new_pieces():
-    assert phrase_fingerprint.dictionary_phrases("abababa") == {"a", "b", "ab", "aba"}
-    assert phrase_fingerprint.dictionary_phrases("aaaaaaa") == {"a", "aa", "aaa"}
-    assert phrase_fingerprint.dictionary_phrases("") == set()
+    assert phrase_fingerprint.dictionary_phrases("abababa") == ["a", "b", "ab", "aba"]
+    rng, maker = random.Random(8), phrase_fingerprint.Fingerprinter()
+    text = ""
+    for _ in range(500):
+        text = text[: rng.randrange(len(text) + 1)] + "".join(rng.choices("aaab ", k=rng.randrange(60)))
+        assert phrase_fingerprint.dictionary_phrases(text) == plain_phrases(text)
+        assert maker.fingerprint(text) == phrase_fingerprint.Fingerprinter().fingerprint(text)
 
 
 def test_likeness_estimates_common_phrases(spark):
@@ -151,7 +164,7 @@ def test_likeness_estimates_common_phrases(spark):
     assert prints.columns == ["id", "one", "other", "print", "second"]
     rows = {r.id: r for r in phrase_fingerprint.add_likeness(prints, {"near": ("print", "second")}).collect()}
     for i, sides in enumerate(pairs):
-        one, other = (phrase_fingerprint.dictionary_phrases(s or "") for s in sides)
+        one, other = (set(plain_phrases(s or "")) for s in sides)
         exact = len(one & other) / len(one | other) if one | other else 1
         # Few phrases fit whole into a fingerprint.
         assert abs(rows[i].near - exact) <= (0.2 if len(one | other) > phrase_fingerprint.HASHES else 1e-9)

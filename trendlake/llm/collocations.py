@@ -264,7 +264,10 @@ def collocations(
     free = scored.join(longest, ["group", "phrase"], "left").where(
         F.col("longer").isNull() | (F.col("longer").cast("decimal(19,0)") * 100 < F.col("a").cast("decimal(19,0)") * covered_percent)
     )
-    order = Window.partitionBy("group").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = free.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    # The best of each of 64 shares first, so that the last ranking meets few rows however large a group is.
+    shares = Window.partitionBy("group", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*order)
+    best = free.withColumn("rank", F.row_number().over(shares)).where(F.col("rank") <= top)
+    best = best.withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy(*order))).where(F.col("rank") <= top)
     totals = counts.where("words = 0").select("group", "n")
     return best.join(totals, "group").select(F.col("group.group").alias("group"), "rank", "phrase", "a", "l", "r", "n", "score")

@@ -8,7 +8,9 @@ estimate the share of phrases that their texts have in common.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -23,24 +25,48 @@ HASHES = 128
 _DIGITS = 8  # hexadecimal digits of one hash
 
 
-def dictionary_phrases(text: str) -> set[str]:
-    """The phrases of a parse from left to right; a known piece left over at the end adds none."""
-    known: set[str] = set()
-    start = 0
-    for end in range(1, len(text) + 1):
+def dictionary_phrases(text: str, phrases: list[str] | None = None) -> list[str]:
+    """The phrases of a parse from left to right; a known piece left over at the end adds none.
+
+    ``phrases`` are those of the text's beginning, if it was parsed before.
+    """
+    found = list(phrases or ())
+    known, start = set(found), sum(map(len, found))
+    for end in range(start + 1, len(text) + 1):
         phrase = text[start:end]
         if phrase not in known:
             known.add(phrase)
+            found.append(phrase)
             start = end
-    return known
+    return found
+
+
+def _common_start(one: str, other: str) -> int:
+    """Length of the longest common beginning."""
+    low, high = 0, min(len(one), len(other))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if one[low:middle] == other[low:middle] else (low, middle - 1)
+    return low
+
+
+class Fingerprinter:
+    """Fingerprints of texts; one that begins like the text before it goes on from that one's parse."""
 
+    def __init__(self) -> None:
+        self.last, self.phrases, self.hashes = "", [], np.empty(0, np.uint32)
+        self.fingerprint = lru_cache(maxsize=16)(self._fingerprint)
 
-@lru_cache(maxsize=16)
-def fingerprint(text: str) -> str:
-    """The least different 32-bit hashes of the text's phrases, ascending, in hexadecimal; none for an empty text."""
-    phrases = np.array(list(dictionary_phrases(text)), dtype=object)
-    hashes = np.unique(pd.util.hash_array(phrases, categorize=False) >> np.uint64(32)) if len(phrases) else phrases
-    return hashes[:HASHES].astype(">u4").tobytes().hex()
+    def _fingerprint(self, text: str) -> str:
+        """The least different 32-bit hashes of the text's phrases, ascending, in hexadecimal; none for an empty text."""
+        shared = _common_start(self.last, text)
+        same = bisect_right(list(accumulate(map(len, self.phrases))), shared) if shared else 0
+        phrases = dictionary_phrases(text, self.phrases[:same])
+        new = np.array(phrases[same:], dtype=object)
+        hashes = (pd.util.hash_array(new, categorize=False) >> np.uint64(32)).astype(np.uint32) if len(new) else self.hashes[:0]
+        self.last, self.phrases, self.hashes = text, phrases, np.concatenate([self.hashes[:same], hashes])
+        least = np.partition(self.hashes, 2 * HASHES)[: 2 * HASHES] if len(self.hashes) > 2 * HASHES else self.hashes
+        return np.unique(least)[:HASHES].astype(">u4").tobytes().hex()
 
 
 def likeness(one: str, other: str) -> float:
@@ -55,14 +81,14 @@ def likeness(one: str, other: str) -> float:
 def add_fingerprints(texts: DataFrame, columns: dict[str, str], keep: list[str] | None = None) -> DataFrame:
     """``texts`` with the fingerprint of each named text column under the name it maps to.
 
-    A null text counts as empty; equal texts have equal fingerprints. A text
-    that came up shortly before, in any of the columns, isn't parsed again.
+    A null text counts as empty; equal texts have equal fingerprints. Texts of
+    one or neighbouring rows that are equal or begin alike are parsed once.
     ``keep`` names the columns to carry along, all by default.
     """
 
     def compute(*inputs: pa.Array) -> list[pa.Array]:
-        rows = zip(*[column.to_pylist() for column in inputs])
-        found = [[fingerprint(text or "") for text in row] for row in rows]
+        rows, maker = zip(*[column.to_pylist() for column in inputs]), Fingerprinter()
+        found = [[maker.fingerprint(text or "") for text in row] for row in rows]
         return [pa.array(column, pa.string()) for column in zip(*found)]
 
     return add_columns(texts, list(columns), [StructField(c, StringType()) for c in columns.values()], compute, keep)
