@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlake.operators.categories import (
@@ -12,7 +12,9 @@ from trendlake.operators.categories import (
     current_versions,
     document_report,
 )
-from trendlake.functions.rules import int_rule
+from trendlake.functions.rules import int_rule, utc_date
+from trendlake.operators.joins import has_at_most
+from trendlake.operators.statistics import OBSERVATION_KEY, current_rows
 from trendlake.plans.pipelines import Lake
 from trendlake.sinks.catalog import register_table
 from trendlake.sinks.files import write_parquet
@@ -20,6 +22,10 @@ from trendlake.sources import tables
 from trendlake.sources.tables import REFERENCE_PREFIX
 
 
+# Titles over time are broadcast up to so many rows.
+TITLE_BROADCAST_MAX_ROWS = 1_000_000
+
+
 def json_objects(listing: DataFrame, prefix: str = REFERENCE_PREFIX, suffix: str = ".json") -> DataFrame:
     """Objects under ``prefix`` at any depth whose key ends exactly in ``suffix``.
 
@@ -60,6 +66,43 @@ def categories_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return titles_by_region(tables.category_docs(spark, folder))
 
 
+def titles_over_time(docs: DataFrame) -> DataFrame:
+    """The title each region used for a category id from one day up to the next change.
+
+    One row per (region, id) and UTC day with an upload that lists the id:
+    valid_from is that day, valid_to the next such day (null for the last).
+    The latest upload of the day counts; ties go to the larger object key,
+    and within one document the last element wins.
+    """
+    rows = category_elements(docs.where(F.col("region").isNotNull()), keep=["region", "object_key", "uploaded_at"])
+    daily = rows.where(F.col("id").isNotNull()).groupBy("region", "id", utc_date("uploaded_at").alias("valid_from")).agg(
+        F.max(F.struct("uploaded_at", "object_key", "_pos", "snippet_title")).alias("_b")
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("region", "id").orderBy("valid_from"))
+    return daily.select("region", "id", "valid_from", following.alias("valid_to"), "_b.snippet_title", "_b.uploaded_at")
+
+
+def titles_as_of(current: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each current row with the title its region used for its category on its trending day.
+
+    A row meets at most one span of days, so none is repeated, and documents
+    uploaded later never change the title of an earlier day.
+    """
+    spans = titles_over_time(docs).withColumnsRenamed({"region": "_region", "id": "_id"})
+    if has_at_most(spans, TITLE_BROADCAST_MAX_ROWS):
+        spans = F.broadcast(spans)
+    day = F.col("trending_date")
+    within = (day >= F.col("valid_from")) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
+    match = (F.col("region") == F.col("_region")) & (F.col("category_id") == F.col("_id")) & within
+    return current.join(spans, match, "left").select(*OBSERVATION_KEY, "category_id", "snippet_title", "uploaded_at")
+
+
+def category_titles_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Current statistics rows with the category title in use on their day."""
+    current = current_rows(tables.trending_rows(spark, folder), text_columns=())
+    return titles_as_of(current.select(*OBSERVATION_KEY, "category_id"), tables.category_docs(spark, folder))
+
+
 UPSERT_COLUMNS = ["id", "snippet_title", "snippet_assignable", "snippet_channelid", "object_key", "uploaded_at"]
 
 

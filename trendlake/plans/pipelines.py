@@ -70,6 +70,18 @@ class Lake:
     def quarantine_table(self) -> str:
         return f"{self.db('raw')}.quarantined_rows"
 
+    @property
+    def arrivals_table(self) -> str:
+        return f"{self.db('raw')}.arrivals"
+
+    @property
+    def finished_runs_table(self) -> str:
+        return f"{self.db('raw')}.finished_runs"
+
+    @property
+    def published_categories_table(self) -> str:
+        return f"{self.db('cleansed')}.published_categories"
+
     @property
     def categories_table(self) -> str:
         return f"{self.db('cleansed')}.categories"
@@ -103,10 +115,12 @@ def run_categories(spark: SparkSession, docs: DataFrame, lake: Lake) -> DataFram
     """Convert the current version of every document into the category table.
 
     Unreadable documents are listed with the reason in
-    ``cleansed/unreadable_documents``. The table is replaced on every run.
+    ``cleansed/unreadable_documents``. The table is replaced on every run. Its
+    rows name their document and version, so that a later conversion of
+    notified documents replaces rows instead of repeating them.
     """
     write_parquet(unreadable_documents(docs), lake.path("cleansed", "unreadable_documents"))
-    cats = categories(docs)
+    cats = categories(docs, keep=["object_key", "uploaded_at"])
     write_compacted_parquet(cats, lake.path("cleansed", "categories"))
     return register_table(spark, lake.categories_table, lake.path("cleansed", "categories"), schema=cats.schema)
 

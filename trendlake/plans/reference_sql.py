@@ -52,5 +52,5 @@ def compose(body: str) -> str:
 
 def available() -> list[str]:
     """Names of the queries that have a reference statement."""
-    shared = {"typed_rows", "current_rows", "cleansed_rows", "doc_versions", "doc_elements", "category_rows", "unique_categories", "notice_records"}
+    shared = {"typed_rows", "current_rows", "cleansed_rows", "doc_versions", "doc_elements", "category_rows", "unique_categories", "notice_records", "video_tags", "repairable_rows"}
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql") if p.stem not in shared)

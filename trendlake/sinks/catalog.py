@@ -67,6 +67,18 @@ def discover_partitions(spark: SparkSession, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def empty_partition(spark: SparkSession, table: str, values: dict[str, object]) -> None:
+    """Leave the partition that ``values`` name in full without rows.
+
+    A dynamic overwrite only replaces partitions that get new rows; this one
+    replaces the partition's files by none.
+    """
+    fields = spark.table(table).schema.fields
+    none = spark.createDataFrame([], StructType([f for f in fields if f.name not in values]))
+    spec = ", ".join(f"{quote(name)} = :{name}" for name in values)
+    spark.sql(f"INSERT OVERWRITE TABLE {quote(table)} PARTITION ({spec}) SELECT * FROM {{none}}", args=values, none=none)
+
+
 def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
