@@ -163,3 +163,21 @@ def test_legacy_encoding_reads_without_damage(spark, scratch):
         assert "�" in read_statistics_tree(spark, f"{scratch}/raw").first().title
     finally:
         spark.conf.set("spark.sql.legacy.javaCharsets", old)
+
+
+def test_regions_are_read_in_their_own_encodings(spark, scratch):
+    import os
+
+    from trendlake.plans.encodings import java_charsets, read_encoded_tree
+    from trendlake.sources.tables import CSV_COLUMNS
+
+    # Made-up titles; the second byte of the Japanese character is that of a backslash.
+    titles = {"jp": ("\u8868\\", "shift_jis"), "kr": ("\ub620,\ubc29", "cp949"), "us": ("\u00e9", "utf-8")}
+    for region, (title, encoding) in titles.items():
+        os.makedirs(f"{scratch}/tree/region={region}")
+        with open(f"{scratch}/tree/region={region}/a.csv", "wb") as out:
+            out.write((",".join(CSV_COLUMNS) + f'\nid,2026-01-01,"{title}"' + "," * 13 + "\n").encode(encoding))
+    with java_charsets(spark):
+        found = {r.region: r.title for r in read_encoded_tree(spark, f"{scratch}/tree").collect()}
+    assert found == {region: title for region, (title, _) in titles.items()}
+    assert spark.conf.get("spark.sql.legacy.javaCharsets") == "false"

@@ -129,11 +129,11 @@ def run_cleansing(
     spark: SparkSession,
     raw: DataFrame,
     lake: Lake,
-    regions: tuple[str, ...] = CLEANSE_REGIONS,
+    regions: tuple[str, ...] | None = CLEANSE_REGIONS,
     mode: str = "overwrite_partitions",
     max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
 ) -> DataFrame:
-    """Type the chosen regions and write them by region, compacted.
+    """Type the chosen regions, or all if None, and write them by region, compacted.
 
     The default mode replaces only the regions in this run's data, so a
     rerun for one region leaves the other folders' files untouched.
