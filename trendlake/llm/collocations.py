@@ -28,7 +28,7 @@ _LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\v\f\r\t", b"abcdef
 _BURST, _SPILL = 65_536, 500_000
 #: Bytes of text whose phrases share a prefix partition.
 _PARTITION_BYTES = 8 << 20
-_ID, _OTHERS, _SPACE = np.dtype(">u4"), -1, pa.scalar(b" ", pa.large_binary())
+_ID, _OTHERS, _SPACE = np.dtype(">u4"), -1, pa.scalar(b" ", pa.binary())
 
 
 class PhraseTrie:
@@ -122,7 +122,7 @@ def _runs(trie: PhraseTrie, words: _Words, partitions: int) -> Iterator[tuple[in
     phrase meet in one, and a common word has many.
     """
     ids, counts = trie.windows()
-    texts = pa.array(words.texts(), pa.large_binary())
+    texts = pa.array(words.texts(), pa.binary())
     hashes = np.array([zlib.crc32(word) for word in words.texts()], np.uint64)
     rank = np.empty(len(texts), np.int32)
     rank[pc.array_sort_indices(texts).to_numpy()] = np.arange(len(texts))
@@ -195,9 +195,9 @@ def count_phrases(docs: DataFrame, max_words: int = 3, least: int = 10, text: st
 
     def merge(key: tuple[pa.Scalar, ...], runs: pa.Table) -> pa.Table:
         tables = [pa.ipc.open_stream(run.as_buffer()).read_all() for run in runs.column("run")]
-        merged = pa.concat_tables(tables).group_by("phrase").aggregate([("n", "sum")])
+        merged = pa.concat_tables(tables).group_by("phrase", use_threads=False).aggregate([("n", "sum")])
         common = merged.filter(pc.greater_equal(merged["n_sum"], least))
-        phrase = common["phrase"].cast(pa.large_string()).cast(pa.string())
+        phrase = common["phrase"].cast(pa.string())
         words = pc.if_else(pc.equal(phrase, ""), 0, pc.add(pc.count_substring(phrase, " "), 1)).cast(pa.int32())
         return pa.table({"group": pa.array([key[0].as_py()] * len(common), pa.string()), "phrase": phrase, "words": words, "n": common["n_sum"]})
 
