@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,6 +126,18 @@ LAYOUTS = [
     (f'<div id="content"><p>{STORY}</p><p>{STORY}</p><ul><li>{STORY * 9}</li></ul></div>', [STORY, STORY, STORY * 9]),
     (f'<div><div class="lead"><p>Short lead.</p></div><div class="text"><p>{STORY}</p></div></div>', ["Short lead.", STORY]),
     (f'<div class="ad">{STORY * 3}</div><article><p>{STORY}</p></article>', [STORY]),
+    (
+        f'<article><p>{STORY} <math><mi>a</mi><mo>+</mo><msup><mi>b</mi><mn>2</mn></msup></math> holds.</p>'
+        f'<section id="related-work"><p>{STORY}</p></section><p class="commentary">Quoted</p>'
+        f'<section id="discussion"><p>End</p></section><div class="related-posts"><p>{STORY}</p></div></article>',
+        [f"{STORY} a+b2 holds.", STORY, "Quoted", "End"],
+    ),
+    (
+        f'<article><p>One <span class="ad">Buy <span>now</span></span>two<a class="share-button" href="#">Tell</a>.</p>'
+        f'<p>{STORY} <b class="sponsored">Never closed<p>Next</p></article>',
+        ["One two.", STORY, "Next"],
+    ),
+    (f"<article><table><tr><td>a<td>b<tr><th>c<td><table><tr><td>d</table>e</table><p>{STORY}</article>", [*"abcde", STORY]),
     (f'<p>Skip to content</p><div class="page has-sidebar"><article><p>{STORY * 3}</p></article></div>', [STORY * 3]),
 ]
 
@@ -132,3 +145,11 @@ LAYOUTS = [
 @pytest.mark.parametrize(("page", "text"), LAYOUTS)
 def test_main_text_of_layouts(page, text):
     assert html_text.main_text(f"<html><body>{page}</body></html>", None).split("\n") == text
+
+
+@pytest.mark.parametrize("part", ["<tr><td>cell<td>cell", "<div>text", "<div class='a b'><p>text", "</td><section>text"])
+def test_containers_without_end_tags_take_linear_time(part):
+    started = time.process_time()
+    found = html_text.main_text(f"<table>{part * 5000}", None)
+    assert found.split("\n")[-1] in ("cell", "text")
+    assert time.process_time() - started < 1
