@@ -28,6 +28,14 @@ def test_nearest_vectors_equal_brute_force(spark):
         assert found[query] == sorted(scores, key=lambda s: (-s[0], s[1]))[:20]
 
 
+def test_repeated_vectors_ask_and_answer_once(spark):
+    rng = random.Random(21)
+    rows = [(i, [float(rng.randrange(-3, 4)) for _ in range(6)]) for i in range(60)]
+    table, twice = (spark.createDataFrame(r, "vec_id long, embedding array<double>") for r in (rows, rows + rows[:45]))
+    once, again = ([tuple(r) for r in vector_search.nearest(t.where("vec_id % 20 = 0"), t).orderBy("query_id", "rank").collect()] for t in (table, twice))
+    assert again == once and len(once) == 60
+
+
 def test_rules_decide_urls_and_models_the_rest(spark):
     rules = {"net/": "block", "example.net/en/": "allow"}
     urls = ["http://a.EXAMPLE.net/en/1?x", "http://a.example.net/de/1", "https://other.org#top", None, "no url", "x://notnet/"]

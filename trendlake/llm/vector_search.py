@@ -43,6 +43,14 @@ def _matrix(batches: list[pa.RecordBatch], dimensions: int) -> tuple[np.ndarray,
     return np.concatenate(ids), np.concatenate(columns, axis=1)
 
 
+def _once(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and columns without repeated pairs of them."""
+    if len(np.unique(ids)) == len(ids):
+        return ids, vectors
+    rows = np.unique(np.vstack([ids, vectors]), axis=1)
+    return rows[0], rows[1:]
+
+
 def top_scores(query_ids, queries, ids, vectors, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query its k best (ids, scores) among columns of ``vectors``, ties to smaller ids."""
     most = max(int(np.abs(m).max(initial=0)) for m in (queries, vectors))
@@ -82,13 +90,15 @@ def nearest(
     Components are turned into floor(scale * x); the score is the integer inner
     product; equal scores go to the smaller id. Vectors that are null or hold
     a null, NaN or infinite component take no part; a shorter vector counts
-    as if it ended in zeros. Repeated rows are separate candidates. Queries
-    with fewer than k other vectors return all.
+    as if it ended in zeros. Repeated rows count once; rows with equal ids and
+    different vectors are candidates of their own, while the least of them
+    asks. Queries with fewer than k other vectors return all.
 
     Blocks of queries meet blocks of candidates, each pair in one task of
     bounded size, and only k rows a query leave it.
     """
     found, asked = (quantised(df, vec_id, embedding, scale) for df in (vectors, queries))
+    asked = asked.groupBy("vec_id").agg(F.min("v").alias("v"))
     n, dimensions = found.agg(F.count("*"), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
     blocks = max(-(-n // _CANDIDATE_BLOCK), min(_MOST_SMALL_BLOCKS, -(-n // _SMALLEST_BLOCK)), 1)
     query_blocks = max(1, -(-asked.count() // _QUERY_BLOCK))
@@ -103,7 +113,7 @@ def nearest(
 
     def best(asked: pa.Table, found: pa.Table) -> pa.Table:
         query_ids, q = _matrix(asked.to_batches(), dimensions)
-        ids, x = _matrix(found.to_batches(), dimensions)
+        ids, x = _once(*_matrix(found.to_batches(), dimensions))
         rows = list(top_scores(query_ids, q, ids, x, k)) if len(ids) and len(query_ids) else []
         none = np.empty(0, np.int64)
         return pa.table(
