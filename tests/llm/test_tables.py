@@ -3,7 +3,9 @@
 import hashlib
 import math
 import random
+import re
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +59,40 @@ def test_character_models_tell_kinds_of_hosts_apart(spark):
     assert [verdicts[u] for u in tests] == ["allow"] * 3 + ["block"] * 3
 
 
+def test_url_scores_equal_a_plain_calculation(spark):
+    rng = random.Random(17)
+    urls = [f"http://h{i % 9}.{t}/{rng.choice(['Ab', 'ba', 'é'])}?{q}={i}" for i in range(80) for t, q in (("org", "id"), ("net", "win"))]
+    tests = ["http://x.com/a?id=1", "http://x.com/a?win=1", "http://x.com/a#id", None]
+    rows = {r.url: r for r in url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls + tests], "url string"), {"org/": "allow", "net/": "block"}).collect()}
+
+    def read(url):
+        text = re.sub("[0-9]+", "0", (url or "://").split("://")[1].lower())
+        return re.sub("[^a-z0._/^$?=&%#*-]", "*", text)
+
+    held_out = {r.url for r in spark.createDataFrame([(u,) for u in urls], "url string").where("pmod(xxhash64(url), 5) = 0").collect()}
+    counts = {"allow": Counter(), "block": Counter()}
+    for url in urls:
+        text = f"^^^^^{read(url)}$"
+        if url not in held_out:
+            counts[rows[url].verdict].update(text[i - n : i + 1] for i in range(5, len(text)) for n in range(6))
+
+    def likelihood(gram, kind):
+        if not gram:
+            return 1 / 39
+        before = sum(n for g, n in counts[kind].items() if len(g) == len(gram) and g[:-1] == gram[:-1])
+        return (counts[kind][gram] + 4 * likelihood(gram[1:], kind)) / (before + 4)
+
+    def known(gram):
+        return next((gram[i:] for i in range(len(gram)) if any(c[gram[i:]] for c in counts.values())), "")
+
+    for url in tests:
+        text = f"^^^^^{read(url)}$"
+        grams = [known(text[i - 5 : i + 1]) for i in range(5, len(text))]
+        ratios = [math.log(likelihood(g, "allow") / likelihood(g, "block")) for g in grams]
+        assert rows[url].score == pytest.approx(sum(ratios) / len(ratios))
+    assert rows[tests[0]].score > rows[tests[1]].score
+
+
 def test_archives_return_every_page_through_the_index(spark):
     same, rng = "<p>same</p>" * 200, random.Random(6)
     rows = [(i, f"http://h{i % 7}.example.com/a b/{i % 50}", f"page {i} " * rng.randrange(300)) for i in range(2500)]
