@@ -9,7 +9,6 @@ full even if its parts come in another order.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -95,38 +94,56 @@ def _seeds(table: DataFrame, key: str, seed_words: int, known: object = None) ->
     return map_batches(source, batches, f"key {kind}, at long, seed long, n_words long")
 
 
-def tile(text_at: list[int], item_at: list[int], seed_words: int) -> tuple[int, int]:
-    """Words of the item covered by greedy string tiling, and the number of tiles."""
-    matches: list[tuple[int, int, int]] = []  # (-words, item position, text position)
-    last: dict[int, list[int]] = {}
-    for t, i in sorted(set(zip(text_at, item_at, strict=True))):
-        run = last.get(t - i)
-        if run and run[1] == i:
-            run[1] += 1
-        else:
-            if run:
-                matches.append((run[0] - run[1] - seed_words + 1, run[0], run[0] + t - i))
-            last[t - i] = [i, i + 1]
-    matches += [(a - b - seed_words + 1, a, a + shift) for shift, (a, b) in last.items()]
-    heapq.heapify(matches)
-    text_marked: set[int] = set()
-    item_marked: set[int] = set()
-    tiles = 0
-    while matches:
-        length, i, t = heapq.heappop(matches)
-        free = [k for k in range(-length) if i + k not in item_marked and t + k not in text_marked]
-        if len(free) == -length:
-            item_marked.update(range(i, i - length))
-            text_marked.update(range(t, t - length))
-            tiles += 1
-            continue
-        start = 0
-        for k in range(1, len(free) + 1):  # what is left of a match that others overlap
-            if k == len(free) or free[k] != free[k - 1] + 1:
-                if k - start >= seed_words:
-                    heapq.heappush(matches, (start - k, i + free[start], t + free[start]))
-                start = k
-    return len(item_marked), tiles
+def common_runs(seeds: list[tuple[list[int], list[int]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Seeds that follow each other in both texts, as far as they go: (seeds, item position, text position).
+
+    ``seeds`` gives each common seed's positions in the item and in the text.
+    The item is walked once beside all runs that are open, so a seed that
+    repeats in both texts never has its positions paired.
+    """
+    at = {i: np.unique(text) for item, text in seeds for i in item}
+    none = np.empty(0, np.int64)
+    open_shifts, open_since, runs = none, none, []
+    for i in [*sorted(at), -1]:  # the last one closes what is open
+        here = at[i] - i if i >= 0 else none
+        place = np.searchsorted(here, open_shifts)
+        goes_on = (place < len(here)) & (i - 1 in at)
+        goes_on[goes_on] = here[place[goes_on]] == open_shifts[goes_on]
+        new = np.ones(len(here), bool)
+        new[place[goes_on]] = False
+        ended = open_since[~goes_on]
+        end = before if len(ended) else 0
+        runs.append((end - ended, ended, ended + open_shifts[~goes_on]))
+        open_shifts = np.concatenate([open_shifts[goes_on], here[new]])
+        open_since = np.concatenate([open_since[goes_on], np.full(int(new.sum()), i)])
+        before = i + 1
+    return tuple(np.concatenate(column) for column in zip(*runs))
+
+
+def tile(seeds: list[tuple[list[int], list[int]]], seed_words: int) -> tuple[int, int]:
+    """Words of the item covered by greedy string tiling, and the number of tiles.
+
+    The longest match is marked first, of equal ones that which comes first in
+    the item and then in the text. What others have in common with it is cut
+    off from them, and what is left of them must still hold a seed.
+    """
+    words, item, text = common_runs(seeds)
+    words = words + seed_words - 1
+    covered = tiles = 0
+    while len(words):
+        longest = np.flatnonzero(words == words.max())
+        best = longest[np.lexsort((text[longest], item[longest]))[0]]
+        marked, n = (item[best], text[best]), words[best]
+        covered, tiles = covered + int(n), tiles + 1
+        for side, start in enumerate(marked):
+            place = (item, text)[side]
+            left = np.clip(start - place, 0, words)
+            skipped = np.clip(start + n - place, 0, words)
+            words = np.concatenate([left, words - skipped])
+            item, text = (np.concatenate([p, p + skipped]) for p in (item, text))
+            whole = words >= seed_words
+            words, item, text = words[whole], item[whole], text[whole]
+    return covered, tiles
 
 
 def _candidates(found: DataFrame, items: DataFrame, seed_words: int, min_coverage: float) -> DataFrame:
@@ -165,7 +182,8 @@ def contaminated_pairs(
     coverage as a share of the item's words. Only matches of ``seed_words`` or
     more words count, so a null, empty or shorter text matches nothing. Items
     with equal seeds are matched once and each has its pairs. Rows that share a
-    document id are judged together. Both tables may be empty.
+    document id are judged together; rows without a document or item id take no
+    part. Both tables may be empty.
 
     A filter of fixed size holds the benchmark's seeds, so only seeds that may
     match leave the tasks that read texts. ``store`` may write these and read
@@ -194,15 +212,16 @@ def contaminated_pairs(
     found = _seeds(docs.dropna(subset=[doc_id]), doc_id, seed_words, known)
     found = store(found.select(F.col("key").alias("doc_id"), F.col("at").alias("text_at"), "seed"))
     candidates = _candidates(found, items, seed_words, min_coverage)
-    shared = candidates.join(items, "item_id").join(found, ["doc_id", "seed"])
-    pairs = shared.groupBy("doc_id", "item_id", "n_words").agg(
-        F.collect_list("text_at").alias("text_at"), F.collect_list("item_at").alias("item_at")
-    )
+    # Each side keeps a seed's positions once, so repeated words never multiply.
+    in_items = items.groupBy("item_id", "n_words", "seed").agg(F.collect_list("item_at").alias("item_at"))
+    in_texts = found.groupBy("doc_id", "seed").agg(F.collect_list("text_at").alias("text_at"))
+    shared = candidates.join(in_items, "item_id").join(in_texts, ["doc_id", "seed"])
+    pairs = shared.groupBy("doc_id", "item_id", "n_words").agg(F.collect_list(F.struct("item_at", "text_at")).alias("seeds"))
 
     def tiled(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            places = zip(batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True)
-            found = np.array([tile(t, i, seed_words) for t, i in places], dtype=np.int64).reshape(-1, 2)
+            shared = ([tuple(seed.values()) for seed in seeds] for seeds in batch.column(3).to_pylist())
+            found = np.array([tile(seeds, seed_words) for seeds in shared], dtype=np.int64).reshape(-1, 2)
             columns = [*batch.columns[:3], pa.array(found[:, 0]), pa.array(found[:, 1])]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "item_words", "covered_words", "tiles"])
 

@@ -7,6 +7,8 @@ of exactly one codeword. If two words differ in one bit, the codeword nearest
 to the one is within four bits of the other, so each word is filed under all
 codewords that near (six at most), together with the half's other nine bits.
 One more key, the 23 bits themselves, covers a difference among those nine.
+The other half then differs in three bits at most, so one of its four bytes is
+the same: each key comes with each of these bytes, which keeps buckets small.
 Fingerprints that share a key are compared in full.
 """
 
@@ -105,7 +107,11 @@ def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             keys.append(((word ^ errors[:, i]) << 9 | other)[new] | half << 40)
         at.append(np.arange(len(bits)))
         keys.append(word | half << 40 | 1 << 41)
-    return np.concatenate(at), np.concatenate(keys)
+    at, keys = np.concatenate(at), np.concatenate(keys)
+    shift = np.where(keys >> 40 & 1, 0, 32).astype(np.uint64)
+    others = (fingerprints[at] >> shift).astype(np.int64)
+    narrowed = [keys | (others >> 8 * byte & 0xFF) << 32 | byte << 42 for byte in range(4)]
+    return np.tile(at, 4), np.concatenate(narrowed)
 
 
 def _bucket_links(prints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
