@@ -101,7 +101,7 @@ def common_runs(seeds: list[tuple[list[int], list[int]]]) -> tuple[np.ndarray, n
     The item is walked once beside all runs that are open, so a seed that
     repeats in both texts never has its positions paired.
     """
-    at = {i: np.unique(text) for item, text in seeds for i in item}
+    at = {i: places for item, text in seeds for places in (np.unique(text),) for i in item}
     none = np.empty(0, np.int64)
     open_shifts, open_since, runs = none, none, []
     for i in [*sorted(at), -1]:  # the last one closes what is open
