@@ -64,6 +64,20 @@ def test_trend_counts_follow_corrections(spark, scratch):
     assert got == sorted([("us", 10, 1, None), ("us", 24, 1, 150)], key=repr)
 
 
+def test_extreme_counts_do_not_stop_the_live_counts(spark, scratch):
+    import datetime as dt
+
+    land, results, ck = f"{scratch}/land", f"{scratch}/counts", f"{scratch}/ck"
+    most = 2**63 - 1
+    # v1 and v2 together exceed 64 bits until v1 is corrected.
+    for day, (wave, total) in enumerate((({"v1": most, "v2": most}, None), ({"v1": 0}, most)), 1):
+        common = dict(trending_date="2026-01-01", region="us", category_id="1", source_file="a", landed_at=dt.datetime(2026, 1, day))
+        rows = [dict(video_id=video, views=str(views), **common) for video, views in wave.items()]
+        _raw_rows(spark, rows).write.mode("append").parquet(land)
+        start_trend_count_stream(spark, land, results, ck)
+        assert [tuple(r) for r in read_trend_counts(spark, results).collect()] == [("us", 1, 2, total)]
+
+
 def test_incremental_cleanse_takes_new_files_only(spark, scratch):
     import datetime as dt
 

@@ -112,18 +112,18 @@ _TOTALS = ["observations", "views", "with_views"]
 
 
 def change_totals(changes: DataFrame) -> DataFrame:
-    """Signed change rows summed per (region, category_id)."""
+    """Signed change rows summed per (region, category_id); views in 38 digits, so that no extreme count overflows."""
     return changes.groupBy("region", "category_id").agg(
         F.sum("sign").cast("bigint").alias("observations"),
-        F.sum(F.col("sign") * F.col("views")).cast("bigint").alias("views"),
+        F.sum(F.col("sign") * F.col("views").cast("decimal(19,0)")).cast("decimal(38,0)").alias("views"),
         F.sum(F.when(F.col("views").isNotNull(), F.col("sign")).otherwise(0)).cast("bigint").alias("with_views"),
     )
 
 
 def read_trend_counts(spark: SparkSession, results: str) -> DataFrame:
     """The latest version of the counts table: observations and summed views
-    of the current rows per (region, category_id)."""
-    schema = "region string, category_id bigint, observations bigint, views bigint, with_views bigint, v bigint"
+    of the current rows per (region, category_id), null if the sum exceeds 64 bits."""
+    schema = "region string, category_id bigint, observations bigint, views decimal(38,0), with_views bigint, v bigint"
     try:
         stored = spark.read.schema(schema).parquet(results)
     except AnalysisException as err:
@@ -136,7 +136,7 @@ def read_trend_counts(spark: SparkSession, results: str) -> DataFrame:
         "region",
         "category_id",
         "observations",
-        F.when(F.col("with_views") > 0, F.col("views")).alias("views"),
+        F.when(F.col("with_views") > 0, F.col("views").try_cast("bigint")).alias("views"),
     )
 
 
