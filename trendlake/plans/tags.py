@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.tags import tag_list
 from trendlake.operators.statistics import current_rows
+from trendlake.session import new_run_dir
+from trendlake.sinks.files import write_parquet
 from trendlake.sources import tables
 
 # Tags of one video are paired in blocks of about this many.
@@ -49,9 +51,13 @@ def tag_pairs_from(current: DataFrame) -> DataFrame:
 
     lift = videos * N / (videos with tag_a * videos with tag_b), where N is
     the number of videos with any tag; 1 is what chance gives. Tags of a
-    single video can't be in such a pair and are dropped before pairing.
+    single video can't be in such a pair and are dropped before pairing. The
+    videos' tags are written to the shared folder, since several steps read them.
     """
-    tags = video_tags(current)
+    spark = current.sparkSession
+    path = f"{new_run_dir(spark, 'tags')}/video_tags"
+    write_parquet(video_tags(current), path)
+    tags = spark.read.schema("video_id string, tag string").parquet(path)
     carried = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = tags.join(carried, "tag", "left_semi")
     pairs = pairs_within_videos(shared).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("videos")).where("videos > 1")
