@@ -8,7 +8,7 @@ import pytest
 from tests.support import compare, duckdb_for
 from trendlake.plans.reference_sql import available, reference_sql
 
-MODULES = ["pipelines", "reports", "categories", "notices", "quality", "approx", "maintenance", "arrivals", "removals", "tags", "repairs", "reconciliation"]
+MODULES = ["pipelines", "reports", "categories", "notices", "quality", "approx", "maintenance", "arrivals", "removals", "tags", "repairs", "reconciliation", "changes"]
 
 
 def _queries():

@@ -164,9 +164,13 @@ def current_rows(raw: DataFrame, text_columns: tuple[str, ...] = TEXT_COLUMNS) -
     return reduce_to_current(typed_observations(raw), text_columns=text_columns)
 
 
-def reduce_to_current(typed: DataFrame, keep_ordering: bool = False, text_columns: tuple[str, ...] = TEXT_COLUMNS) -> DataFrame:
+def reduce_to_current(
+    typed: DataFrame, keep_ordering: bool = False, text_columns: tuple[str, ...] = TEXT_COLUMNS, per: tuple[str, ...] = ()
+) -> DataFrame:
     """Keep the winning row of each observation in already typed rows.
 
+    With ``per``, one row is kept for each value of these columns too.
+
     With ``keep_ordering`` the raw title and thumbnail used to order tied
     rows are kept as ``_raw_title`` and ``_raw_thumbnail``, so a stored
     current-row table can later be merged with new rows exactly.
@@ -174,11 +178,11 @@ def reduce_to_current(typed: DataFrame, keep_ordering: bool = False, text_column
     unknown = set(text_columns) - set(TEXT_COLUMNS)
     if unknown:
         raise ValueError(f"not text columns: {sorted(unknown)}")
-    best = typed.groupBy(*OBSERVATION_KEY).agg(F.max(_winner_struct(tuple(text_columns))).alias("_w"))
+    best = typed.groupBy(*OBSERVATION_KEY, *per).agg(F.max(_winner_struct(tuple(text_columns))).alias("_w"))
     hidden = [F.col("_w._k3").alias("_raw_title"), F.col("_w._raw_thumbnail").alias("_raw_thumbnail")]
     carried = [c for c in CURRENT_COLUMNS if c not in OBSERVATION_KEY and (c not in TEXT_COLUMNS or c in text_columns)]
     return best.select(
-        *[F.col(c) for c in OBSERVATION_KEY],
+        *[F.col(c) for c in (*OBSERVATION_KEY, *per)],
         *[F.col(f"_w.{c}").alias(c) for c in carried],
         *(hidden if keep_ordering else []),
     )

@@ -90,6 +90,10 @@ class Lake:
     def statistics_table(self) -> str:
         return f"{self.db('cleansed')}.statistics"
 
+    @property
+    def changes_table(self) -> str:
+        return f"{self.db('cleansed')}.statistics_changes"
+
     @property
     def analytics_table(self) -> str:
         return f"{self.db('analytics')}.videos"
