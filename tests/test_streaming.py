@@ -78,6 +78,24 @@ def test_extreme_counts_do_not_stop_the_live_counts(spark, scratch):
         assert [tuple(r) for r in read_trend_counts(spark, results).collect()] == [("us", 1, 2, total)]
 
 
+def test_trend_counts_of_many_observations_are_kept_without_python_workers(spark, scratch, monkeypatch):
+    from pyspark.sql import GroupedData
+
+    def refuse(*_):
+        raise AssertionError("one Python call for each observation")
+
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", refuse)
+    land, results, ck = f"{scratch}/land", f"{scratch}/counts", f"{scratch}/ck"
+    made = {"trending_date": "'2026-01-01'", "region": "'us'", "category_id": "'1'", "source_file": "'a'", "video_id": "concat('v', id)"}
+    for day, views in ((1, 1), (2, 3)):
+        # The second wave corrects every other observation.
+        made |= {"views": f"'{views}'", "landed_at": f"timestamp'2026-01-0{day} 00:00:00'"}
+        columns = [c.strip().split(" ") for c in RAW_ROWS_SCHEMA.split(",")]
+        spark.range(0, 20_000, day).selectExpr(*[f"cast({made.get(c, 'null')} as {t}) as {c}" for c, t in columns]).write.mode("append").parquet(land)
+        start_trend_count_stream(spark, land, results, ck)
+    assert [tuple(r) for r in read_trend_counts(spark, results).collect()] == [("us", 1, 20_000, 40_000)]
+
+
 def test_incremental_cleanse_takes_new_files_only(spark, scratch):
     import datetime as dt
 

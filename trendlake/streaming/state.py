@@ -1,7 +1,7 @@
-"""Keyed state for streams: first record per key, and current row per key.
+"""Keyed state for streams: first record per key.
 
-The per-key functions run in Python workers; they are built inside the
-factory functions so they carry everything they need and do not depend
+The per-key function runs in Python workers; it is built inside the
+factory function so it carries everything it needs and does not depend
 on this package being installed where the workers run.
 """
 
@@ -51,38 +51,3 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str], schema: str)
         yield pdf.iloc[[best]][out_cols]
 
     return df.groupBy(*keys).applyInPandasWithState(emit_first, schema, "emitted boolean", "append", GroupStateTimeout.NoTimeout)
-
-
-def current_row_changes(df: DataFrame, keys: list[str], order: list[str], carried: list[str], schema: str, state_schema: str) -> DataFrame:
-    """Changes of each key's current row, as signed delta rows.
-
-    The current row of a key is the largest under ``order`` (nulls
-    lowest) among all rows seen so far. When a batch brings a new winner,
-    the job emits the old winner's ``carried`` values with sign -1 and the
-    new winner's with sign +1; downstream sums over the deltas therefore
-    always equal sums over the current rows. Output rows are the key
-    columns, ``sign`` and the carried columns. State per key is the
-    winner's ordering values and carried values.
-    """
-    plain, null_low = _value_helpers()
-    n_order = len(order)
-    key_cols = list(keys)
-    value_cols = list(order) + list(carried)
-    out_cols = [*key_cols, "sign", *carried]
-
-    def changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        rows = [tuple(plain(pdf.at[i, c]) for c in value_cols) for i in range(len(pdf))]
-        old = tuple(state.get) if state.exists else None
-        candidates = rows + ([old] if old is not None else [])
-        best = max(candidates, key=lambda r: tuple(null_low(v) for v in r[:n_order]))
-        if old is not None and best == old:
-            return
-        state.update(tuple(best))
-        out = []
-        if old is not None:
-            out.append((*key, -1, *old[n_order:]))
-        out.append((*key, 1, *best[n_order:]))
-        yield pd.DataFrame(out, columns=out_cols)
-
-    return df.groupBy(*keys).applyInPandasWithState(changes, schema, state_schema, "append", GroupStateTimeout.NoTimeout)

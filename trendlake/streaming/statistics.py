@@ -6,12 +6,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.operators.statistics import CLEANSE_REGIONS, OBSERVATION_KEY, TIE_BREAK_COLUMNS, cleanse, typed_observations
+from trendlake.operators.statistics import CLEANSE_REGIONS, cleanse, reduce_to_current, typed_observations
 from trendlake.sinks.files import write_parquet
 from trendlake.sources.landing import CSV_READ_OPTIONS, RAW_TREE_SCHEMA
 from trendlake.sources.tables import CSV_COLUMNS
 from trendlake.streaming.runs import MAX_FILE_AGE, run_available
-from trendlake.streaming.state import current_row_changes
 
 # Declared schema of landed statistics rows: 16 text columns, then the
 # region, file name and landing time taken from the object.
@@ -54,51 +53,25 @@ def start_incremental_cleanse(
     run_available(cleanse(raw, regions), output, checkpoint, partition_by=["region"])
 
 
-# Ordering of rows within one observation, as in the batch current-row
-# rule: landed_at, views, raw title, then the same short tie-break columns.
-_ORDER = ["_landed_us", "views", "_raw_title", *[c if c != "publish_time" else "_publish_us" for c in TIE_BREAK_COLUMNS]]
-_CARRIED = ["category_id", "views"]
-_DELTA_SCHEMA = "video_id string, trending_date date, region string, sign int, category_id bigint, views bigint"
-_STATE_SCHEMA = (
-    "landed_us bigint, views bigint, raw_title string, channel_title string, category_id bigint, publish_us bigint, "
-    "likes bigint, dislikes bigint, comment_count bigint, comments_disabled boolean, ratings_disabled boolean, "
-    "video_error_or_removed boolean, source_file string, raw_thumbnail string, title string, "
-    "c_category_id bigint, c_views bigint"
-)
-
-
 def start_trend_count_stream(spark: SparkSession, landing_root: str, results: str, checkpoint: str) -> None:
     """Keep each observation's current row in state and update the counts table.
 
-    A re-landed or late row that wins its observation retracts the old
-    row's contribution and adds its own. Each micro-batch folds its change
-    rows into the previous version of the results table and writes the
-    next version, ``v=<batch id>``; a replayed batch rewrites the same
-    version from the same inputs, so counts are never lost or doubled.
+    The state follows the batch current-row rule, so a re-landed or late row
+    that wins its observation takes the place of the old one. Each micro-batch
+    counts the current rows and writes the next version of the results table,
+    ``v=<batch id>``; a replayed batch rewrites the same version from the same
+    state, so counts are never lost or doubled.
     """
-    typed = typed_observations(raw_rows_stream(spark, landing_root))
-    keyed = typed.withColumn("_landed_us", F.unix_micros("landed_at")).withColumn("_publish_us", F.unix_micros("publish_time"))
-    keyed = keyed.select(*OBSERVATION_KEY, *dict.fromkeys(_ORDER + _CARRIED))
-    changes = current_row_changes(keyed, OBSERVATION_KEY, _ORDER, _CARRIED, _DELTA_SCHEMA, _STATE_SCHEMA)
+    current = reduce_to_current(typed_observations(raw_rows_stream(spark, landing_root)), text_columns=())
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        delta = change_totals(batch)
-        try:
-            stored = session.read.parquet(results)
-        except AnalysisException as err:
-            # Nothing stored yet: this is the first batch.
-            if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
-        else:
-            previous = stored.where(F.col("v") == stored.where(F.col("v") < batch_id).select(F.max("v")).scalar()).drop("v")
-            delta = delta.unionByName(previous)
-        folded = delta.groupBy("region", "category_id").agg(*[F.sum(c).alias(c) for c in _TOTALS])
-        write_parquet(folded.withColumn("v", F.lit(batch_id)), results, mode="overwrite_partitions", partition_by=["v"])
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        counts = count_totals(batch).withColumn("v", F.lit(batch_id))
+        write_parquet(counts, results, mode="overwrite_partitions", partition_by=["v"])
 
     query = (
-        changes.writeStream.foreachBatch(fold)
-        .outputMode("append")
+        current.select("region", "category_id", "views")
+        .writeStream.foreachBatch(publish)
+        .outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -108,22 +81,18 @@ def start_trend_count_stream(spark: SparkSession, landing_root: str, results: st
         raise query.exception()
 
 
-_TOTALS = ["observations", "views", "with_views"]
-
-
-def change_totals(changes: DataFrame) -> DataFrame:
-    """Signed change rows summed per (region, category_id); views in 38 digits, so that no extreme count overflows."""
-    return changes.groupBy("region", "category_id").agg(
-        F.sum("sign").cast("bigint").alias("observations"),
-        F.sum(F.col("sign") * F.col("views").cast("decimal(19,0)")).cast("decimal(38,0)").alias("views"),
-        F.sum(F.when(F.col("views").isNotNull(), F.col("sign")).otherwise(0)).cast("bigint").alias("with_views"),
+def count_totals(current: DataFrame) -> DataFrame:
+    """Current rows and their views per (region, category_id); views in 38 digits, so that no extreme count overflows."""
+    return current.groupBy("region", "category_id").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.sum(F.col("views").cast("decimal(19,0)")).cast("decimal(38,0)").alias("views"),
     )
 
 
 def read_trend_counts(spark: SparkSession, results: str) -> DataFrame:
     """The latest version of the counts table: observations and summed views
     of the current rows per (region, category_id), null if the sum exceeds 64 bits."""
-    schema = "region string, category_id bigint, observations bigint, views decimal(38,0), with_views bigint, v bigint"
+    schema = "region string, category_id bigint, observations bigint, views decimal(38,0), v bigint"
     try:
         stored = spark.read.schema(schema).parquet(results)
     except AnalysisException as err:
@@ -132,12 +101,7 @@ def read_trend_counts(spark: SparkSession, results: str) -> DataFrame:
             raise
         stored = spark.createDataFrame([], schema)
     latest = stored.where(F.col("v") == stored.select(F.max("v")).scalar())
-    return latest.where(F.col("observations") > 0).select(
-        "region",
-        "category_id",
-        "observations",
-        F.when(F.col("with_views") > 0, F.col("views").try_cast("bigint")).alias("views"),
-    )
+    return latest.select("region", "category_id", "observations", F.col("views").try_cast("bigint").alias("views"))
 
 
 def start_current_rows_stream(spark: SparkSession, landing_root: str, table: str, path: str, checkpoint: str) -> None:
