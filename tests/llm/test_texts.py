@@ -1,6 +1,7 @@
 """Operators on texts against libraries, brute force and made-up rows."""
 
 import itertools
+import math
 import os
 import random
 
@@ -273,6 +274,15 @@ def test_several_toxic_words_are_more_evidence_than_one(spark):
     assert scores == pytest.approx([1 - 0.99 * 0.4, 1 - 0.99 * 0.4 * 0.5, 1 - 0.99 * 0.4, 0.01])
 
 
+def test_every_labelled_document_is_learnt_from(spark):
+    # Invented sentences; "grumble" stands for a toxic word that few of many documents hold.
+    text = "concat('the river ', id, if(id % 2000 = 0, ' grumble', ''))"
+    labelled = spark.range(30_000).selectExpr(f"{text} as text", "int(id % 2000 = 0) as toxic")
+    lexicon = toxicity.fit_lexicon(labelled, toxicity.Restorer(toxicity.letter_triples(labelled)))
+    assert lexicon.weights["grumble$"] == pytest.approx(15.1 / 16)
+    assert lexicon.words["the"] == pytest.approx(math.log((30_000 * 2 + 15) / 30_000))
+
+
 def test_lexicon_without_labels_scores_everything_alike(labelled):
     restorer = toxicity.Restorer(toxicity.letter_triples(labelled.limit(0)))
     lexicon = toxicity.fit_lexicon(labelled.limit(0), restorer)

@@ -33,6 +33,8 @@ TOKENIZER_DIR = "TOKENIZER_DIR"
 
 #: Sums per label are broadcast up to so many labels.
 LABELS_BROADCAST = 100_000
+#: Up to so many labelled ids are sent to the texts; with more of them, the texts are shuffled.
+TAUGHT_BROADCAST = 5_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,6 +107,8 @@ def toxicity_scores(
     restorer = toxicity.Restorer(toxicity.letter_triples(docs))
     taught = labels.where(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) != 2)
     taught = taught.select("doc_id", F.col("toxic").alias("_toxic"))
+    if has_at_most(taught, TAUGHT_BROADCAST):
+        taught = F.broadcast(taught)
     lexicon = toxicity.fit_lexicon(docs.select("doc_id", "text").join(taught, "doc_id"), restorer, label="_toxic")
     return toxicity.add_toxicity(docs, restorer, lexicon, output=output, keep=keep)
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from operator import itemgetter
@@ -40,6 +40,8 @@ _UNKNOWN = 6.0  # a word that is not among the known ones
 _MEMO_WORDS = 200_000
 #: Words in one of so many labelled documents are known to the reader of spaced-out letters.
 _KNOWN_SHARE = 1000
+#: Features that explain fewer of the labelled documents than this share must be strong by their own counts.
+_LEAST_SHARE = 3 / 20_000
 #: Nats against a word being neutral. Corpora have millions of words, and none should pass by chance.
 _STRONG = math.log(1e8)
 
@@ -234,65 +236,106 @@ class Lexicon:
     words: dict[str, float] = field(default_factory=dict)  # costs of common and toxic words, in nats
 
 
-def fit_lexicon(
-    labelled: DataFrame, restorer: Restorer, text: str = "text", label: str = "toxic", max_rows: int = 20_000
-) -> Lexicon:
-    """Learns toxic features from rows whose label is 0 or 1.
+def fit_lexicon(labelled: DataFrame, restorer: Restorer, text: str = "text", label: str = "toxic") -> Lexicon:
+    """Learns toxic features from all rows whose label is 0 or 1.
 
-    About ``max_rows`` labelled rows are used, picked by a hash of their text,
-    all if there are fewer; this bounds what is gathered here. Toxic documents
-    that are copies of each other, edited ones too, count once, so what else
-    stands in them is no evidence.
+    Toxic documents that are copies of each other, edited ones too, count
+    once, so what else stands in them is no evidence. Features are counted by
+    the executors. What is gathered here are features that mark toxic
+    documents, and how many of these hold each combination of them.
     """
     rows = labelled.where(F.col(label).isin(0, 1)).select(F.col(text).alias("text"), F.col(label).alias("toxic"))
     found = rows.count()
-    if found > max_rows:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(found)) < max_rows)
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_words = lru_cache(_MEMO_WORDS)(restorer.token_words)
-        clean: Counter[str] = Counter()
-        n_clean = 0
-        for batch in batches:
-            docs, feats = [], []
-            for value, toxic in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                own = {f for t in tokens(value or "") for w in token_words(t) for f in features(w)}
-                if toxic:
-                    docs += [passage_id(value or "")] * (len(own) + 1)
-                    feats += [*own, ""]
-                else:
-                    clean.update(own)
-                    n_clean += 1
-            ones = np.ones(len(docs), dtype=np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(feats, pa.string()), pa.array(docs, pa.int64()), pa.array(ones)], ["feature", "doc", "n"]
-            )
-        clean[""] = n_clean
-        none = pa.nulls(len(clean), pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(clean.keys(), pa.string()), none, pa.array(clean.values(), pa.int64())], ["feature", "doc", "n"]
-        )
-
-    counted = map_batches(rows, collect, "feature string, doc long, n long").groupBy("feature")
-    telling = F.expr("feature = '' OR size(docs) >= greatest(3, 4 * clean)")
-    common = F.col("feature").endswith("$") & (F.col("n") * _KNOWN_SHARE >= min(found, max_rows))
-    held = counted.agg(
-        F.collect_set("doc").alias("docs"),
-        F.sum(F.when(F.col("doc").isNull(), F.col("n")).otherwise(0)).alias("clean"),
-        F.sum("n").alias("n"),
-    ).where(telling | common)
-    gathered = held.select("feature", F.when(telling, F.col("docs")).alias("docs"), "clean", "n").collect()
-    lexicon = _choose({f: (set(docs), clean) for f, docs, clean, _ in gathered if docs is not None})
-    words = {f[:-1]: n for f, _, _, n in gathered if f.endswith("$")}
+    counted = _feature_counts(rows, restorer).groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    common = F.col("feature").endswith("$") & ((F.col("clean") + F.col("toxic")) * _KNOWN_SHARE >= found)
+    gathered = {f: (clean, n) for f, clean, n in counted.where(F.expr("feature = '' OR toxic >= greatest(3, 4 * clean)") | common).collect()}
+    clean = {f: own for f, (own, n) in gathered.items() if not f or n >= max(3, 4 * own)}
+
+    held = _toxic_features(rows.where("toxic = 1").select("text"), restorer, frozenset(clean)).distinct().persist()
+    docs = dict(held.groupBy("feature").count().collect())
+    n_toxic, n_clean, least = docs.get("", 0), clean.get("", 0), max(3, found * _LEAST_SHARE)
+    marked = {
+        f
+        for f, n in docs.items()
+        if f and n >= max(3, 4 * clean[f]) and (n >= least or _strong(n, clean[f], n_toxic, n_clean))
+    }
+    sets = held.where(F.col("feature").isin("", *marked)).groupBy("doc").agg(F.sort_array(F.collect_set("feature")).alias("held"))
+    alike = sets.groupBy("held").count().collect()
+    held.unpersist()
+
+    table: dict[str, tuple[set[int], int]] = {f: (set(), clean.get(f, 0)) for f in ("", *marked)}
+    for i, (features_held, _) in enumerate(alike):
+        for f in features_held:
+            table[f][0].add(i)
+    lexicon = _choose(table, [n for _, n in alike], least)
+    words = {f[:-1]: sum(n) for f, n in gathered.items() if f.endswith("$") and (f in marked or sum(n) * _KNOWN_SHARE >= found)}
     every = sum(words.values())
     lexicon.words = {word: math.log(every / n) for word, n in words.items()}
     return lexicon
 
 
-def _choose(table: dict[str, tuple[set[int], int]]) -> Lexicon:
+def _feature_reader(restorer: Restorer) -> Callable[[str | None], set[str]]:
+    """A function that gives the features of a text, and remembers those of its pieces."""
+
+    @lru_cache(_MEMO_WORDS)
+    def of_token(token: str) -> tuple[str, ...]:
+        return tuple({f for word in restorer.token_words(token) for f in features(word)})
+
+    return lambda text: set().union(*map(of_token, tokens(text or "")))
+
+
+def _feature_counts(rows: DataFrame, restorer: Restorer) -> DataFrame:
+    """Clean and toxic rows that hold each feature, in parts to be summed; the empty feature stands for all rows."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = _feature_reader(restorer)
+        counts: tuple[Counter[str], Counter[str]] = Counter(), Counter()
+
+        def parts() -> Iterator[pa.RecordBatch]:
+            for toxic, own in enumerate(counts):
+                n, none = pa.array(own.values(), pa.int64()), pa.array(np.zeros(len(own), dtype=np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own.keys(), pa.string()), *((none, n) if toxic else (n, none))], ["feature", "clean", "toxic"]
+                )
+                own.clear()
+
+        for batch in batches:
+            for value, toxic in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                counts[int(toxic)].update(read(value) | {""})
+            if sum(map(len, counts)) > _MEMO_WORDS:
+                yield from parts()
+        yield from parts()
+
+    return map_batches(rows, count, "feature string, clean long, toxic long")
+
+
+def _toxic_features(rows: DataFrame, restorer: Restorer, wanted: frozenset[str]) -> DataFrame:
+    """The wanted features of each toxic text, and the empty one, beside the text's passage."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = _feature_reader(restorer)
+        for batch in batches:
+            pairs = [(f, doc) for t in batch.column(0).to_pylist() for doc in [passage_id(t or "")] for f in (read(t) & wanted) | {""}]
+            names, docs = zip(*pairs, strict=True) if pairs else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(docs, pa.int64())], ["feature", "doc"])
+
+    return map_batches(rows, find, "feature string, doc long")
+
+
+def _strong(held: int, clean: int, n_toxic: int, n_clean: int) -> bool:
+    """Whether a feature of so many toxic and clean documents can hardly be neutral."""
+    if held < max(3, 4 * clean):
+        return False
+    every = n_toxic + n_clean
+    nats = held * math.log(held / (held + clean) * every / n_toxic)
+    return nats + (clean and clean * math.log(clean / (held + clean) * every / n_clean)) > _STRONG
+
+
+def _choose(table: dict[str, tuple[set[int], int]], sizes: list[int], least: float) -> Lexicon:
     """Features that explain toxic documents, from the toxic and clean ones that hold each.
 
-    First come those that explain at least three documents that no earlier
+    Toxic documents come in groups with so many members as ``sizes`` says.
+    First come those that explain at least ``least`` documents that no earlier
     one does. Toxic texts hold several toxic words, so whatever else is strong
     by its own counts is taken too. A beginning must be so without the
     documents of whole words taken: ``lose`` is not toxic for ``loser``.
@@ -300,35 +343,33 @@ def _choose(table: dict[str, tuple[set[int], int]]) -> Lexicon:
     toxic, n_clean = table.pop("", (set(), 0))
     left, chosen = set(toxic), {}
 
+    def number(groups: set[int]) -> int:
+        return sum(map(sizes.__getitem__, groups))
+
+    n_toxic = number(toxic)
+
     def gain(f: str) -> tuple:
         docs, clean = table[f]
-        return len(docs & left) - 2 * clean, len(docs), len(f), f
+        return number(docs & left) - 2 * clean, number(docs), len(f), f
 
     while table:
         best = max(table, key=gain)
-        if gain(best)[0] < 3:
+        if gain(best)[0] < least:
             break
         chosen[best] = table.pop(best)
         left -= chosen[best][0]
 
-    def strong(held: int, clean: int) -> bool:
-        if held < max(3, 4 * clean):
-            return False
-        every = len(toxic) + n_clean
-        nats = held * math.log(held / (held + clean) * every / len(toxic))
-        return nats + (clean and clean * math.log(clean / (held + clean) * every / n_clean)) > _STRONG
-
-    chosen |= {f: own for f, own in table.items() if f.endswith("$") and strong(len(own[0]), own[1])}
+    chosen |= {f: own for f, own in table.items() if f.endswith("$") and _strong(number(own[0]), own[1], n_toxic, n_clean)}
     by_beginning: dict[str, set[int]] = {}
     for word in [f for f in chosen if f.endswith("$")]:
         for start in features(word[:-1])[1:]:
             by_beginning.setdefault(start, set()).update(chosen[word][0])
     for f, (docs, clean) in table.items():
-        if not f.endswith("$") and strong(len(docs - by_beginning.get(f, set())), clean):
+        if not f.endswith("$") and _strong(number(docs - by_beginning.get(f, set())), clean, n_toxic, n_clean):
             chosen[f] = docs, clean
     left -= set().union(*(docs for docs, _ in chosen.values()))
-    weights = {f: (len(docs) + 0.1) / (len(docs) + clean + 1) for f, (docs, clean) in chosen.items()}
-    return Lexicon(weights, (len(left) + 0.01) / (len(left) + n_clean + 1))
+    weights = {f: (number(docs) + 0.1) / (number(docs) + clean + 1) for f, (docs, clean) in chosen.items()}
+    return Lexicon(weights, (number(left) + 0.01) / (number(left) + n_clean + 1))
 
 
 def add_toxicity(
