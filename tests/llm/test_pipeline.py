@@ -64,3 +64,12 @@ def test_stages_keep_the_columns_and_take_empty_tables(spark):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, folder).columns == docs.columns
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_a_toxic_word_rare_among_many_labelled_documents_is_dropped(spark):
+    # Invented sentences; "grumble" stands for a toxic word.
+    docs = spark.range(60_000).selectExpr("id as doc_id", "concat('the river ', id, if(id % 12000 = 7, ' grumble', '')) as text")
+    folder = new_run_dir(spark, "corpus-test")
+    docs.selectExpr("doc_id", "int(doc_id % 12000 = 7) as toxic").write.parquet(f"{folder}/labels.parquet")
+    kept = corpus_pipeline.drop_toxic(spark, docs, folder)
+    assert kept.count() == 59_995 and kept.where("text like '%grumble'").count() == 0
