@@ -16,7 +16,7 @@ TOXIC_FROM = 0.3
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose toxicity score is below the threshold."""
+    """Documents whose toxicity score, learnt from all labels, is below the threshold."""
     labels = queries.read_table(spark, folder, "labels")
     scored = queries.toxicity_scores(docs, labels, output="_toxicity")
     return scored.where(scored["_toxicity"] < TOXIC_FROM).select(docs.columns)

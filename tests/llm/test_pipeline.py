@@ -1,10 +1,12 @@
 """The corpus job over small made-up tables with odd rows."""
 
 import random
+import zlib
 
 import pytest
 
 import corpus_pipeline
+from trendlake.llm import queries
 from trendlake.session import new_run_dir
 
 DOCUMENTS = "doc_id long, text string, source string, Score string, fingerprint string, token_ids string"
@@ -73,3 +75,14 @@ def test_a_toxic_word_rare_among_many_labelled_documents_is_dropped(spark):
     docs.selectExpr("doc_id", "int(doc_id % 12000 = 7) as toxic").write.parquet(f"{folder}/labels.parquet")
     kept = corpus_pipeline.drop_toxic(spark, docs, folder)
     assert kept.count() == 59_995 and kept.where("text like '%grumble'").count() == 0
+
+
+def test_toxic_words_are_learnt_from_every_label(spark, words):
+    # Invented texts; "grumble" stands for a toxic word that only documents of the held-out quarter hold.
+    rng = random.Random(15)
+    toxic = {i for i in range(400) if zlib.crc32(str(i).encode()) % 4 == 2}
+    documents = [(i, " ".join(rng.choices(words, k=40)) + " grumble" * (i in toxic)) for i in range(400)]
+    folder = folder_with(spark, documents, [(i, int(i in toxic)) for i in range(400)], [])
+    kept = corpus_pipeline.drop_toxic(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert {r.doc_id for r in kept.collect()} == set(range(400)) - toxic
+    assert not any(r.predicted for r in queries.document_toxicity(spark, folder).collect())

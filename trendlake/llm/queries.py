@@ -103,10 +103,9 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(
     docs: DataFrame, labels: DataFrame, keep: list[str] | None = None, output: str = "score"
 ) -> DataFrame:
-    """Scores by a lexicon learnt from labelled documents outside the held-out quarter."""
+    """Scores by a lexicon learnt from all documents that ``labels`` names."""
     restorer = toxicity.Restorer(toxicity.letter_triples(docs))
-    taught = labels.where(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) != 2)
-    taught = taught.select("doc_id", F.col("toxic").alias("_toxic"))
+    taught = labels.select("doc_id", F.col("toxic").alias("_toxic"))
     if has_at_most(taught, TAUGHT_BROADCAST):
         taught = F.broadcast(taught)
     lexicon = toxicity.fit_lexicon(docs.select("doc_id", "text").join(taught, "doc_id"), restorer, label="_toxic")
@@ -114,12 +113,16 @@ def toxicity_scores(
 
 
 def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
-    """Toxicity score of each document, and whether it reaches the threshold."""
+    """Toxicity score of each document, and whether it reaches the threshold.
+
+    Labels of a held-out quarter are not learnt from, so that they can judge the scores.
+    """
     docs = read_table(spark, folder, "documents")
-    scored = toxicity_scores(docs, read_table(spark, folder, "labels"), keep=["doc_id"])
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    scored = toxicity_scores(docs, read_table(spark, folder, "labels").where(~held_out), keep=["doc_id"])
     return scored.select(
         "doc_id",
-        (F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2).alias("held_out"),
+        held_out.alias("held_out"),
         "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"),
     )
