Campaign scorecard: work out the current rows once

Symptom: campaign_category_scorecard shuffled the same wide statistics rows three times, and its shuffles outgrew its input.
Evidence: three stages each read all 174,250 rows and shuffled 24 MB to pick the current rows; two more moved 11 MB each, mostly titles that the scorecard never shows.
Fix: the current rows are worked out once and the ten columns that the figures need are stored in the shared folder; the latest snapshots no longer carry titles when their input has none.
Effect: at 1 GB of input CPU 396 -> 303 s, shuffle 1.21 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.17 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1007 -> 585 s, shuffle 7.60 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 0.98 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 218 -> 185 MB; with hot keys, at 1 GB of input CPU 385 -> 311 s, shuffle 1.21 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.16 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -18,6 +18,8 @@ from trendlake.operators.joins import join_equi
 from trendlake.operators.order_stats import exact_median
 from trendlake.operators.statistics import CURRENT_COLUMNS, TEXT_COLUMNS, current_rows
 from trendlake.operators.topk import top_k_per_group
+from trendlake.session import new_run_dir
+from trendlake.sinks.files import write_parquet
 from trendlake.sources import tables
 
 
@@ -35,9 +37,16 @@ def dedupe_statistics(spark: SparkSession, folder: str) -> DataFrame:
     return _current(spark, folder, TEXT_COLUMNS).select(*CURRENT_COLUMNS)
 
 
+# Columns of a video's latest snapshot in a region, besides its key.
+SNAPSHOT_COLUMNS = ["trending_date", "title", "channel_title", "category_id", "views", "likes", "dislikes", "comment_count"]
+
+
 def latest_snapshot(current: DataFrame) -> DataFrame:
-    """The current row with the latest trending_date per (video_id, region)."""
-    cols = ["trending_date", "title", "channel_title", "category_id", "views", "likes", "dislikes", "comment_count"]
+    """The current row with the latest trending_date per (video_id, region).
+
+    Snapshot columns that ``current`` lacks are left out of the result.
+    """
+    cols = [c for c in SNAPSHOT_COLUMNS if c in current.columns]
     best = current.groupBy("video_id", "region").agg(F.max(F.struct(*cols)).alias("_s"))
     return best.select("video_id", "region", *[F.col(f"_s.{c}").alias(c) for c in cols])
 
@@ -496,13 +505,35 @@ def campaign_category_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return scorecard(_current(spark, folder), tables.category_docs(spark, folder))
 
 
+# Columns of the current rows that the scorecard's figures come from.
+SCORECARD_INPUTS = [
+    "video_id",
+    "trending_date",
+    "region",
+    "category_id",
+    "views",
+    "likes",
+    "dislikes",
+    "comment_count",
+    "comments_disabled",
+    "ratings_disabled",
+]
+
+
 def scorecard(current: DataFrame, docs: DataFrame) -> DataFrame:
     """Advertiser scorecard per (region, category_id) from current rows and
     category documents: the region's title, videos, exact median views of
-    the latest snapshots, like ratio, comment rate and row share."""
+    the latest snapshots, like ratio, comment rate and row share.
+
+    Several figures come from the current rows, so the columns they need are
+    written to the shared folder once and read from there."""
     from trendlake.plans.categories import titles_by_region
 
-    cur = current
+    spark = current.sparkSession
+    needed = current.select(*SCORECARD_INPUTS)
+    path = f"{new_run_dir(spark, 'scorecard')}/current_rows"
+    write_parquet(needed, path)
+    cur = spark.read.schema(needed.schema).parquet(path)
     snap = latest_snapshot(cur).where(F.col("category_id").isNotNull())
     videos = snap.groupBy("region", "category_id").agg(F.count(F.lit(1)).alias("videos"))
     medians = exact_median(snap, ["region", "category_id"], "views", out="median_views")
