@@ -9,7 +9,7 @@ import pytest
 from trendlake.plans import reconciliation
 from trendlake.plans.categories import titles_as_of
 from trendlake.plans.pipelines import Lake, run_analytics, run_categories, run_cleansing
-from trendlake.plans.tags import pairs_within_videos, tag_pairs_from
+from trendlake.plans.tags import pairs_within_videos, tag_pairs_from, video_tags
 from trendlake.sources import tables
 
 
@@ -24,6 +24,14 @@ def test_tag_pairs_equal_counting_every_pair(spark):
     assert found == {(a, b): (v, pytest.approx(v * n / (single[a] * single[b]))) for (a, b), v in together.items() if v > 1}
 
 
+def test_repeated_tag_values_are_dropped_before_they_are_split(spark):
+    rows = [("v", "a|b"), ("v", "a|b"), ("v", 'B| "c"|'), ("v", None), ("w", "a"), ("w", "a"), ("x", None), ("y", ""), (None, "a"), (None, "a")]
+    found = video_tags(spark.createDataFrame(rows, "video_id string, tags string"))
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, [("v", "a"), ("v", "b"), ("v", "c"), ("w", "a"), (None, "a")]))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan.partition("Generate")[2]
+
+
 def test_pairs_of_a_video_with_many_tags_come_from_many_rows(spark):
     tags = spark.createDataFrame([("v", f"{i:03}") for i in range(90)] + [("w", "x"), ("w", "y")], "video_id string, tag string")
     pairs = [tuple(r) for r in pairs_within_videos(tags, tags_per_block=7).collect()]

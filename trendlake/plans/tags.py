Tag pairs: split each tags value of a video once

Symptom: tag_pairs shuffled far more than it read while it listed the tags of each video.
Evidence: every trending day of a video was split into its tags before repeats were dropped; 614,130 tags were shuffled to keep 142,442.
Fix: repeated tags values of a video are dropped before they are split. A video whose tags changed every day would gain nothing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 396 -> 347 s, shuffle 0.86 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.15 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 206 -> 146 MB; at 6 GB of input CPU 1024 -> 707 s, shuffle 5.82 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.00 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 359 -> 292 MB; with hot keys, at 1 GB of input CPU 347 -> 361 s, shuffle 0.93 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.19 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 206 -> 148 MB.

@@ -16,8 +16,13 @@ TAGS_PER_BLOCK = 100
 
 
 def video_tags(current: DataFrame) -> DataFrame:
-    """The different tags of each video over all its rows: (video_id, tag)."""
-    return current.select("video_id", F.explode(tag_list("tags")).alias("tag")).distinct()
+    """The different tags of each video over all its rows: (video_id, tag).
+
+    A video mostly keeps its tags while it trends, so equal values are dropped
+    before they are split.
+    """
+    values = current.select("video_id", "tags").distinct()
+    return values.select("video_id", F.explode(tag_list("tags")).alias("tag")).distinct()
 
 
 def pairs_within_videos(tags: DataFrame, tags_per_block: int = TAGS_PER_BLOCK) -> DataFrame:
