@@ -1,6 +1,7 @@
 """Tag pairs, repaired values and the accounts of rows between zones."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -24,6 +25,16 @@ def test_tag_pairs_equal_counting_every_pair(spark):
     assert found == {(a, b): (v, pytest.approx(v * n / (single[a] * single[b]))) for (a, b), v in together.items() if v > 1}
 
 
+def test_pairs_are_counted_as_numbers_and_named_in_order(spark):
+    # The tag é sorts after every ASCII one, and an emoji after both.
+    tags = ["b", "a", "é", "😀", "zz"]
+    rows = [("v", "|".join(tags)), ("w", "|".join(tags[::-1])), (None, "|".join(tags)), (None, "a|only"), ("y", None)]
+    found = tag_pairs_from(spark.createDataFrame(rows, "video_id string, tags string"))
+    # Rows without a video count towards a tag, but not towards a pair or the number of videos.
+    assert sorted(map(tuple, found.collect())) == [(a, b, 2, 2 * 2 / (3 * 3)) for a, b in combinations(sorted(tags), 2)]
+    assert re.search(r"Aggregate \[tag_a#\d+L, tag_b#\d+L\]", found._jdf.queryExecution().optimizedPlan().toString())
+
+
 def test_repeated_tag_values_are_dropped_before_they_are_split(spark):
     rows = [("v", "a|b"), ("v", "a|b"), ("v", 'B| "c"|'), ("v", None), ("w", "a"), ("w", "a"), ("x", None), ("y", ""), (None, "a"), (None, "a")]
     found = video_tags(spark.createDataFrame(rows, "video_id string, tags string"))

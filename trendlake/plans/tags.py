Tag pairs: count pairs of numbers instead of texts

Symptom: tag_pairs still shuffled far more than it read while it paired the tags of each video.
Evidence: every pair carried two texts through its shuffle, and the tags that several videos share were worked out and shuffled again for each join.
Fix: the shared tags are numbered and stored once with their counts; videos' tags and pairs are moved as numbers, and the tags' texts are joined on at the end. Spark broadcasts the stored tags only while their files are below its threshold.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 396 -> 347 s, shuffle 0.86 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.15 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 206 -> 146 MB; at 6 GB of input CPU 1024 -> 707 s, shuffle 5.82 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.00 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 359 -> 292 MB; with hot keys, at 1 GB of input CPU 347 -> 361 s, shuffle 0.93 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.19 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 206 -> 148 MB.

@@ -57,21 +57,25 @@ def tag_pairs_from(current: DataFrame) -> DataFrame:
     lift = videos * N / (videos with tag_a * videos with tag_b), where N is
     the number of videos with any tag; 1 is what chance gives. Tags of a
     single video can't be in such a pair and are dropped before pairing. The
-    videos' tags are written to the shared folder, since several steps read them.
+    others are numbered, since a video has many more pairs than tags and
+    numbers are shorter to move and compare than text. The videos' tags and the
+    numbered tags are written to the shared folder, since several steps read them.
     """
     spark = current.sparkSession
-    path = f"{new_run_dir(spark, 'tags')}/video_tags"
-    write_parquet(video_tags(current), path)
-    tags = spark.read.schema("video_id string, tag string").parquet(path)
+    folder = new_run_dir(spark, "tags")
+    write_parquet(video_tags(current), f"{folder}/video_tags")
+    tags = spark.read.schema("video_id string, tag string").parquet(f"{folder}/video_tags")
     carried = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = tags.join(carried, "tag", "left_semi")
+    write_parquet(carried.withColumn("number", F.monotonically_increasing_id()), f"{folder}/numbered_tags")
+    numbered = spark.read.schema("tag string, n bigint, number bigint").parquet(f"{folder}/numbered_tags")
+    shared = tags.join(numbered, "tag").select("video_id", F.col("number").alias("tag"))
     pairs = pairs_within_videos(shared).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("videos")).where("videos > 1")
     everyone = tags.select(F.count_distinct("video_id")).scalar()
-    counted = pairs.join(carried.select(F.col("tag").alias("tag_a"), F.col("n").alias("_a")), "tag_a").join(
-        carried.select(F.col("tag").alias("tag_b"), F.col("n").alias("_b")), "tag_b"
-    )
-    lift = F.col("videos").cast("double") * everyone / (F.col("_a").cast("double") * F.col("_b"))
-    return counted.select("tag_a", "tag_b", "videos", lift.alias("lift"))
+    first, second = (numbered.select(F.col("number").alias(f"tag_{x}"), F.col("tag").alias(f"_{x}"), F.col("n").alias(f"_n{x}")) for x in "ab")
+    counted = pairs.join(first, "tag_a").join(second, "tag_b")
+    lift = F.col("videos").cast("double") * everyone / (F.col("_na").cast("double") * F.col("_nb"))
+    # Numbers don't follow the order of the tags.
+    return counted.select(F.least("_a", "_b").alias("tag_a"), F.greatest("_a", "_b").alias("tag_b"), "videos", lift.alias("lift"))
 
 
 def tag_pairs(spark: SparkSession, folder: str) -> DataFrame:
